@@ -24,8 +24,8 @@ def default_ranges(df: DataFrame) -> int:
 def range_edges(df: DataFrame, column: str, ranges: int) -> list:
     """Approximate quantiles of ``column`` cutting it into ``ranges`` parts.
 
-    The result has at most ``ranges - 1`` values (one small row reaches the
-    driver), duplicates removed.
+    At most ``ranges - 1`` values reach the driver (one small row); repeats
+    are removed. An empty input gives no edges.
     """
     if ranges <= 1:
         return []
@@ -33,15 +33,14 @@ def range_edges(df: DataFrame, column: str, ranges: int) -> list:
     accuracy = max(10000, 20 * ranges)
     row = df.agg(F.percentile_approx(F.col(column), probs, accuracy).alias("e")).first()
     edges = row["e"] if row is not None else None
-    if not edges:
-        return []
-    return sorted(set(e for e in edges if e is not None))
+    return sorted(set(e for e in (edges or []) if e is not None))
 
 
 def range_index(x: Column, edges: list) -> Column:
     """Index of the range holding ``x``: the number of edges below ``x``.
 
-    Written as a balanced tree of comparisons so it stays in generated code.
+    Written as a balanced tree of comparisons against constants, so it stays
+    in generated code.
     """
     def tree(lo: int, hi: int) -> Column:
         # ranges lo..hi; edges[i] separates range i and i + 1
@@ -69,8 +68,8 @@ def running_totals(df: DataFrame, order_cols, value_cols, group_cols=(),
     group_cols = list(group_cols)
     ranges = ranges or default_ranges(df)
     lead = order_cols[0]
-    edges = range_edges(df, lead, ranges)
     rng = "_range"
+    edges = range_edges(df, lead, ranges)
     tagged = df.withColumn(rng, range_index(F.col(lead), edges))
 
     totals = tagged.groupBy(*group_cols, rng).agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])

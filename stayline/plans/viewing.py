@@ -10,6 +10,7 @@ from ..operators import cohorts as C
 from ..operators import stats as S
 from ..operators import viewing as V
 from ..functions.columns import QUARTILE_LABELS, label_of
+from ..session import checkpointed
 from ..sources.tables import watch_events
 from .params import busiest_item, most_common_title
 
@@ -73,7 +74,8 @@ def engagement_vs_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def engagement_quartile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Viewers cut into engagement quartiles, with episodes watched per quartile."""
-    evv = V.engagement_vs_volume(_logs(spark, tables_dir)).where(F.col("engagement_level").isNotNull())
+    evv = checkpointed(V.engagement_vs_volume(_logs(spark, tables_dir))
+                       .where(F.col("engagement_level").isNotNull()))
     edges = S.quantile_edges(evv, "engagement_level", [0.0, 0.25, 0.5, 0.75, 1.0]).select("edges").scalar()
     ranked = evv.withColumn("q", S.rank_by_edges(F.col("engagement_level"), edges, 2, 3))
     basic = ranked.groupBy("q").agg(

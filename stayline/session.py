@@ -70,3 +70,15 @@ def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     norm = os.path.abspath(tables_dir.rstrip("/")) if "://" not in tables_dir else tables_dir.rstrip("/")
     tag = os.path.basename(norm) + "-" + hashlib.sha1(norm.encode()).hexdigest()[:10]
     return "/".join([checkpoint_root(spark), "stayline", tag, *parts])
+
+
+def checkpointed(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for small derived tables (one row per player or viewer) that a job
+    reads several times, for example once per quantile: later stages scan
+    the written rows instead of recomputing the raw aggregation, and a lost
+    executor does not force that recomputation either.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
