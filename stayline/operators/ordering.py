@@ -55,13 +55,17 @@ def range_index(x: Column, edges: list) -> Column:
 
 def running_totals(df: DataFrame, order_cols, value_cols, group_cols=(),
                    descending: bool = False, inclusive: bool = True,
-                   ranges: int | None = None, prefix: str = "cum_") -> DataFrame:
+                   ranges: int | None = None, prefix: str = "cum_",
+                   edges: list | None = None, small_groups: bool = False) -> DataFrame:
     """Add ``cum_<v>`` for each value column: the sum of ``v`` over the rows of
     the same group that come before the row (and the row itself when
     ``inclusive``) in the given order.
 
     The order must be total (end it with a unique key) and its leading
-    column numeric and non-null.
+    column numeric and non-null. ``edges`` may give the range boundaries
+    when the leading column's distribution is known (a uniform hash);
+    ``small_groups`` declares that the groups are few (class labels), so
+    the per-range offsets table is bounded and can be broadcast.
     """
     order_cols = list(order_cols)
     value_cols = list(value_cols)
@@ -69,7 +73,8 @@ def running_totals(df: DataFrame, order_cols, value_cols, group_cols=(),
     ranges = ranges or default_ranges(df)
     lead = order_cols[0]
     rng = "_range"
-    edges = range_edges(df, lead, ranges)
+    if edges is None:
+        edges = range_edges(df, lead, ranges)
     tagged = df.withColumn(rng, range_index(F.col(lead), edges))
 
     totals = tagged.groupBy(*group_cols, rng).agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
@@ -78,7 +83,7 @@ def running_totals(df: DataFrame, order_cols, value_cols, group_cols=(),
     offsets = totals.select(
         *group_cols, rng,
         *[F.coalesce(F.sum(f"_t_{v}").over(w_off), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
-    if not group_cols:
+    if not group_cols or small_groups:
         offsets = F.broadcast(offsets)
 
     sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
