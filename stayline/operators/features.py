@@ -54,15 +54,18 @@ def continuation_dataset(logs: DataFrame) -> DataFrame:
     global_mean = kept.select(F.avg(LABEL)).scalar()
     order = [F.col("watch_start_time"), F.col("event_id")]
     w_user = Window.partitionBy("user_id").orderBy(*order)
-    w_item = Window.partitionBy("user_id", "item_id").orderBy(*order)
     before = w_user.rowsBetween(Window.unboundedPreceding, -1)
-    enriched = kept.join(stats, "item_id", "left").select(
-        *ID_COLUMNS,
-        "episode_number", "watch_time_sec", "completed_fraction", "engagement_level",
-        "item_num_watch_events", "item_num_users", "item_mean_p_continue",
+    # Copies of a re-delivered event tie on (time, event_id); the per-item
+    # window breaks the tie by the per-viewer position, so both counts
+    # number the copies in the same order.
+    w_item = Window.partitionBy("user_id", "item_id").orderBy(*order, F.col("user_prev_episodes"))
+    history = kept.select(
+        "*",
         (F.row_number().over(w_user) - 1).cast("bigint").alias("user_prev_episodes"),
-        (F.row_number().over(w_item) - 1).cast("bigint").alias("user_prev_episodes_this_item"),
         F.coalesce(F.avg(LABEL).over(before), global_mean).alias("user_prev_cont_rate"))
+    history = history.withColumn(
+        "user_prev_episodes_this_item", (F.row_number().over(w_item) - 1).cast("bigint"))
+    enriched = history.join(stats, "item_id", "left")
     return enriched.select(*ID_COLUMNS, *FEATURES)
 
 

@@ -56,25 +56,28 @@ def sample_rows(df: DataFrame, n: int, key: str, seed: int = 42, purpose: str =
             .drop("_u", "copy_index"))
 
 
-def stratified_split(df: DataFrame, label: str, key: str, test_size: float = 0.2, seed: int = 42,
+def stratified_split(df: DataFrame, label: str, keys, test_size: float = 0.2, seed: int = 42,
                      purpose: str = "split") -> DataFrame:
     """Tag every row ``train`` or ``valid``; within each label class of size
     c exactly ``round(test_size * c)`` rows (halves up) are ``valid``.
 
-    Rows are ranked within their class by the keyed draw; the ranks come
-    from distributed running counts over ranges of the draw, which is
-    uniform, so the ranges are fixed fractions and balanced.
+    ``keys`` must identify a row (for repeated events add a column that
+    tells the copies apart, such as their position in the viewer's
+    history). Rows are ranked within their class by a keyed draw; the ranks
+    come from distributed running counts over ranges of the draw, which is
+    uniform, so the ranges are fixed fractions of (0, 1) and balanced.
     """
-    numbered = number_copies(df).withColumn("_u", keyed_uniform(seed, purpose, F.col(key), F.col("copy_index")))
-    numbered = numbered.withColumn("_one", F.lit(1).cast("bigint"))
-    sizes = numbered.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    tagged = (df.withColumn("_u", keyed_uniform(seed, purpose, *[F.col(k) for k in keys]))
+              .withColumn("_one", F.lit(1).cast("bigint")))
+    sizes = tagged.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
     ranges = max(64, default_ranges(df))
-    ranked = running_totals(numbered, ["_u", key, "copy_index"], ["_one"], [label],
+    ranked = running_totals(tagged, ["_u", *keys], ["_one"], [label],
                             edges=[i / ranges for i in range(1, ranges)], small_groups=True)
     quota = F.floor(F.col("_c") * F.lit(float(test_size)) + F.lit(0.5))
     out = ranked.join(F.broadcast(sizes), label)
-    return out.withColumn("split", F.when(F.col("cum__one") <= quota, "valid").otherwise("train")) \
-        .drop("_u", "_one", "_c", "cum__one")
+    return (out.withColumn("split", F.when(F.col("cum__one") <= quota, "valid").otherwise("train"))
+            .drop("_u", "_one", "_c", "cum__one"))
 
 
 def weighted_draw(users: DataFrame, items: DataFrame, k: int, seed: int = 42,
