@@ -36,12 +36,13 @@ def _safe_ratio(a: Column, b: Column) -> Column:
 
 def _cells(pred: DataFrame, group_cols=()) -> DataFrame:
     t, p = F.col("y_true"), F.col("y_pred")
+
+    def cell(cond, name):
+        return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("bigint").alias(name)
     return pred.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.when((t == 1) & (p == 1), 1).otherwise(0)).cast("bigint").alias("tp"),
-        F.sum(F.when((t == 0) & (p == 1), 1).otherwise(0)).cast("bigint").alias("fp"),
-        F.sum(F.when((t == 1) & (p == 0), 1).otherwise(0)).cast("bigint").alias("fn"),
-        F.sum(F.when((t == 0) & (p == 0), 1).otherwise(0)).cast("bigint").alias("tn"))
+        cell((t == 1) & (p == 1), "tp"), cell((t == 0) & (p == 1), "fp"),
+        cell((t == 1) & (p == 0), "fn"), cell((t == 0) & (p == 0), "tn"))
 
 
 def binary_metrics(pred: DataFrame) -> DataFrame:

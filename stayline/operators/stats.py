@@ -161,7 +161,11 @@ def box_stats(df: DataFrame, column: str, group_cols, count_name: str = "players
     g = list(group_cols)
     qs = quantile_columns(df, column, [0.25, 0.5, 0.75], ["q1", "median", "q3"], g)
     x = F.col(column)
-    joined = df.select(*g, x.alias("_x")).where(F.col("_x").isNotNull()).join(qs, g)
+    vals = df.select(*g, x.alias("_x")).where(F.col("_x").isNotNull())
+    if g:
+        joined = vals.join(qs, g)
+    else:
+        joined = vals.select("_x", *[qs.select(c).scalar().alias(c) for c in ("q1", "median", "q3")])
     iqr = F.col("q3") - F.col("q1")
     lo_fence = F.col("q1") - F.lit(1.5) * iqr
     hi_fence = F.col("q3") + F.lit(1.5) * iqr

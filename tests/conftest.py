@@ -20,9 +20,26 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", scratch + "/checkpoints")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", scratch + "/checkpoints")
     yield session
+
+
+@pytest.fixture(scope="session")
+def tables(data_root) -> str:
+    """The folder of the mid-size tables."""
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_tables(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture()
+def scratch_dir():
+    return tempfile.mkdtemp(prefix="stayline-case-")
