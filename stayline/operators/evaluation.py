@@ -107,6 +107,13 @@ def roc_auc(pred: DataFrame, group_cols=(), small_groups: bool = True) -> DataFr
     right order, tied scores counting one half. NULL with one class."""
     g = list(group_cols)
     counts = score_counts(pred.where(F.col("y_proba").isNotNull()), g)
+    return roc_auc_from_counts(counts, g, small_groups)
+
+
+def roc_auc_from_counts(counts: DataFrame, group_cols=(), small_groups: bool = True) -> DataFrame:
+    """:func:`roc_auc` from the output of :func:`score_counts` (null scores
+    already dropped), for callers that materialize the counts first."""
+    g = list(group_cols)
     below = running_totals(counts, ["y_proba"], ["neg"], g, inclusive=False, small_groups=small_groups)
     agg = below.groupBy(*g).agg(
         F.sum("pos").cast("bigint").alias("positives"),
@@ -117,7 +124,7 @@ def roc_auc(pred: DataFrame, group_cols=(), small_groups: bool = True) -> DataFr
     out = agg.select(*g, "positives", "negatives", auc.alias("roc_auc"))
     if not g:
         # an empty table still reports one row
-        return (pred.sparkSession.range(1).join(out, how="left")
+        return (counts.sparkSession.range(1).join(out, how="left")
                 .select(F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
                         F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"), "roc_auc"))
     return out

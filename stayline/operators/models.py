@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import keyed_uniform
+from ..session import checkpointed
 from ..sources.sinks import model_features
-from .evaluation import roc_auc
+from .evaluation import roc_auc, roc_auc_from_counts, score_counts
 from .ordering import running_totals
 
 
@@ -90,7 +91,8 @@ def permutation_importance(model: PipelineModel, rows: DataFrame, label: str, ke
     base_auc = roc_auc(score(model, rows, label)).select("roc_auc").scalar()
 
     one = F.lit(1).cast("bigint")
-    positioned = running_totals(rows.withColumn("_one", one), keys, ["_one"]).withColumnRenamed("cum__one", "_pos")
+    positioned = checkpointed(
+        running_totals(rows.withColumn("_one", one), keys, ["_one"]).withColumnRenamed("cum__one", "_pos"))
     variants = F.array(*[F.struct(F.lit(i).alias("_f"), F.lit(r).alias("_r"))
                          for i in range(len(features)) for r in range(repeats)])
     stacked = positioned.select("*", F.explode(variants).alias("_v")).select("*", "_v._f", "_v._r").drop("_v")
@@ -106,7 +108,10 @@ def permutation_importance(model: PipelineModel, rows: DataFrame, label: str, ke
     for i, c in enumerate(features):
         swapped = swapped.withColumn(c, F.when(F.col("_f") == i, F.col("_value")).otherwise(F.col(c).cast("double")))
     scored = score(model, swapped.drop("_value"), label)
-    aucs = roc_auc(scored, ["_f", "_r"])
+    # one row per (variant, distinct score), written once so that finding
+    # the AUC's range edges does not rerun the permutation and scoring
+    counts = checkpointed(score_counts(scored.where(F.col("y_proba").isNotNull()), ["_f", "_r"]))
+    aucs = roc_auc_from_counts(counts, ["_f", "_r"])
     drops = aucs.select("_f", "_r", (base_auc - F.col("roc_auc")).alias("drop"))
     names = F.element_at(F.array(*[F.lit(c) for c in features]), F.col("_f") + 1)
     summary = drops.groupBy("_f").agg(F.avg("drop").alias("mean_drop"), F.stddev_pop("drop").alias("std_drop"))
