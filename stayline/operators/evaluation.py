@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import episode_bucket
+from ..session import checkpointed
 from .ordering import running_totals
 from .stats import equal_width_histogram
 
@@ -134,8 +135,9 @@ def _descending_counts(pred: DataFrame) -> DataFrame:
     """Per distinct score in descending order: its index (1 = highest), its
     own counts and the counts of all rows scoring at least as high."""
     counts = score_counts(pred.where(F.col("y_proba").isNotNull())).withColumn("one", F.lit(1).cast("bigint"))
-    return running_totals(counts, ["y_proba"], ["one", "pos", "neg"], descending=True) \
-        .withColumnRenamed("cum_one", "idx")
+    # written once: the curves read it for their totals and again for points
+    return checkpointed(running_totals(counts, ["y_proba"], ["one", "pos", "neg"], descending=True)
+                        .withColumnRenamed("cum_one", "idx"))
 
 
 def roc_curve(pred: DataFrame) -> DataFrame:
@@ -145,9 +147,7 @@ def roc_curve(pred: DataFrame) -> DataFrame:
     equal those of the next lower score: the three points are collinear.
     """
     d = _descending_counts(pred)
-    positives = d.select(F.sum("pos")).scalar()
-    negatives = d.select(F.sum("neg")).scalar()
-    last = d.select(F.max("idx")).scalar()
+    positives, negatives, last = d.agg(F.sum("pos"), F.sum("neg"), F.max("idx")).first()
     nxt = d.select((F.col("idx") - 1).alias("idx"), F.col("pos").alias("next_pos"), F.col("neg").alias("next_neg"))
     marked = d.join(nxt, "idx", "left")
     same = (F.col("pos") == F.col("next_pos")) & (F.col("neg") == F.col("next_neg"))
