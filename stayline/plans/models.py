@@ -20,7 +20,7 @@ from ..operators import features as X
 from ..operators import models as M
 from ..operators import play as P
 from ..operators import sampling as R
-from ..session import ensure_checkpoint_dir, work_dir
+from ..session import checkpointed, ensure_checkpoint_dir, work_dir
 from ..sources.sinks import load_metrics, load_model, model_exists, path_exists, save_model, write_table
 from ..sources.tables import play_records, watch_events
 from .catalog import write_catalog
@@ -68,7 +68,8 @@ def split_continuation(dataset: DataFrame, seed: int = 42) -> DataFrame:
 
 def continuation_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and validation tags of the continuation dataset rows."""
-    split = split_continuation(X.continuation_dataset(watch_events(spark, tables_dir)))
+    # written once: the split reads the rows for its rank ranges, class sizes and tags
+    split = split_continuation(checkpointed(X.continuation_dataset(watch_events(spark, tables_dir))))
     return split.select("event_id", "user_id", "item_id", "label_next_episode", "split")
 
 

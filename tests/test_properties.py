@@ -94,3 +94,42 @@ def test_weighted_draw_laws(spark):
     # fewer items than k: every user gets all of them
     two = spark.createDataFrame([(1, 0.9), (2, 0.1)], "item_id bigint, weight double")
     assert R.weighted_draw(users.limit(50), two, 3).count() == 100
+
+
+def _history(df):
+    return sorted((r.event_id, r.user_prev_episodes, r.user_prev_episodes_this_item,
+                   None if r.user_prev_cont_rate is None else round(r.user_prev_cont_rate, 9))
+                  for r in df.select("event_id", "user_prev_episodes", "user_prev_episodes_this_item",
+                                     "user_prev_cont_rate").collect())
+
+
+def test_history_by_ranges_equals_history_by_windows(spark, data_root):
+    """The range-split history (used when one viewer outgrows a task) gives
+    the rows the per-viewer windows give, on the dirty tables (null times,
+    repeated events, repeated keys)."""
+    import os
+
+    from stayline.operators import features as X
+    from stayline.sources.tables import watch_events
+
+    odd = os.path.join(data_root, "odd")
+    logs = watch_events(spark, odd)
+    assert _history(X.continuation_dataset(logs, 0)) == _history(X.continuation_dataset(logs))
+
+
+def test_history_of_a_hot_viewer(spark):
+    """One viewer holds most rows (made up for the test); both plans agree."""
+    import datetime as dt
+
+    from stayline.operators import features as X
+    from stayline.sources.tables import WATCH_EVENTS_SCHEMA
+
+    start = dt.datetime(2024, 1, 1)
+    rows = []
+    for e in range(400):
+        user = 1 if e % 5 else 2 + e % 3
+        t = None if e % 97 == 0 else start + dt.timedelta(minutes=(e * 37) % 500)
+        rows.append((e // 2 if e % 50 == 0 else e + 1000, user, 0.5, e % 4, f"item {e % 4}", 1 + e % 7,
+                     t, 600, 0.5, (e * 7) % 3 % 2, 0.5, t))
+    logs = spark.createDataFrame(rows, WATCH_EVENTS_SCHEMA)
+    assert _history(X.continuation_dataset(logs, 0)) == _history(X.continuation_dataset(logs))
