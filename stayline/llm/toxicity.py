@@ -1,6 +1,7 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A text is the set of its words, hashed to 32 bits. The machine adds a weight per
+A text is the set of its words and word beginnings, hashed to 32 bits; the
+beginnings cover inflected and compound forms. The machine adds a weight per
 term and, for every pair of terms, the inner product of their factors. Pairs
 such as an insult next to the mention of a group thus raise a score that neither
 word would raise by itself. The linear weights follow the regularised leader
@@ -20,11 +21,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stayline.llm.text_blocks import ALPHANUMERIC, TextBlock, map_blocks
+from stayline.llm.text_blocks import ALPHANUMERIC, TextBlock, Words, map_blocks
 
 SAMPLE_ROWS = 12_000
 FACTORS = 6
 _FILTER_BITS = 20
+_BEGINNINGS = (4, 6)
 
 
 @dataclass
@@ -37,24 +39,28 @@ class ToxicityModel:
     bias: float
 
 
-def _distinct_terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+def _terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of each word, and of its first bytes where it is longer."""
     words = block.words(ALPHANUMERIC)
-    keys = np.unique(words.rows().astype(np.uint64) << np.uint64(32) | words.hashes() >> np.uint64(32))
-    return (keys >> np.uint64(32)).astype(np.int64), keys & np.uint64(0xFFFFFFFF)
+    rows, found = [words.rows()], [words.hashes()]
+    for size in _BEGINNINGS:
+        longer = words.ends - words.starts > size
+        cut = Words(block, words.starts[longer], words.starts[longer] + size)
+        rows.append(rows[0][longer])
+        found.append(cut.hashes() ^ np.uint64(size << 32))
+    return np.concatenate(rows), np.concatenate(found) >> np.uint64(32)
 
 
-def fit_toxicity_model(labelled: DataFrame, epochs: int = 6, min_documents: int = 4,
-                       alpha: float = 0.3, l1: float = 0.5, l2: float = 1e-3,
-                       seed: int = 11) -> ToxicityModel:
+def fit_toxicity_model(labelled: DataFrame) -> ToxicityModel:
     """Learn from a bounded sample ``labelled(doc_id, text, label)``.
 
-    The driver receives the sampled rows' distinct terms. Terms found in fewer
-    than ``min_documents`` of them carry no weight.
+    The driver receives the sampled rows' distinct terms.
     """
     def terms(block: TextBlock) -> dict:
-        rows, found = _distinct_terms(block)
-        ends = np.searchsorted(rows, np.arange(block.rows + 1)).astype(np.int32)
-        return {"terms": pa.ListArray.from_arrays(pa.array(ends), pa.array(found.astype(np.int64)))}
+        rows, found = _terms(block)
+        keys = np.unique(rows.astype(np.uint64) << np.uint64(32) | found)
+        ends = np.searchsorted(keys >> np.uint64(32), np.arange(block.rows + 1)).astype(np.int32)
+        return {"terms": pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.astype(np.uint32).astype(np.int64)))}
 
     table = map_blocks(labelled.select("doc_id", "label", "text"), "text", terms,
                        "doc_id bigint, label int, terms array<bigint>").toArrow().sort_by("doc_id")
@@ -62,6 +68,15 @@ def fit_toxicity_model(labelled: DataFrame, epochs: int = 6, min_documents: int
     lists = table["terms"].combine_chunks()
     ends = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(int)
     flat = lists.flatten().to_numpy() if len(lists) else np.zeros(0, np.int64)
+    return learn(flat, ends, y)
+
+
+def learn(flat: np.ndarray, ends: np.ndarray, y: np.ndarray, epochs: int = 6, min_documents: int = 4,
+          alpha: float = 0.6, l1: float = 3.0, l2: float = 1e-3, seed: int = 11) -> ToxicityModel:
+    """Fit the machine to texts ``i`` with terms ``flat[ends[i]:ends[i + 1]]``.
+
+    Terms found in fewer than ``min_documents`` texts carry no weight.
+    """
     vocabulary, position, frequency = np.unique(flat, return_inverse=True, return_counts=True)
     frequent = frequency >= min_documents
 
@@ -105,8 +120,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     maybe[(model.terms & low).astype(np.int64)] = True
 
     def score(block: TextBlock) -> dict:
-        words = block.words(ALPHANUMERIC)
-        terms, rows = words.hashes() >> np.uint64(32), words.rows()
+        rows, terms = _terms(block)
         hit = maybe[(terms & low).astype(np.int64)]
         terms, rows = terms[hit], rows[hit]
         at = np.searchsorted(model.terms, terms)
