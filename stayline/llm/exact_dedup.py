@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 
 from stayline.session import checkpoint_root
 
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lies on disk. It reserves no space ahead: there is a store for every
+#: shuffle partition, and each would take megabytes before its first row.
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 _KEY = ["digest", "n_bytes"]
 #: A group of equal texts is compared in so many parts, which meet afterwards.
 _PARTS = 32
@@ -45,17 +51,15 @@ def _fold_into_state(arrivals: DataFrame, folder: str) -> DataFrame:
         # a replayed batch overwrites its own folder, so it never counts twice
         batch.write.mode("overwrite").parquet(f"{folder}/changes/batch={number}")
 
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, _STATE_STORE)
+    before = {key: spark.conf.get(key, None) for key in _STATE_CONF}
+    for key, value in _STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         (state.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
          .trigger(availableNow=True).foreachBatch(write).start().awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     changes = spark.read.schema("digest string, n_bytes bigint, stays struct<doc_id:bigint,file:string>, "
                                 "group_size bigint, batch bigint").parquet(f"{folder}/changes")
     return (changes.groupBy(*_KEY).agg(F.max(F.struct("batch", "group_size", "stays")).alias("latest"))
