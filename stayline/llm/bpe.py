@@ -24,7 +24,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from stayline.llm.text_blocks import TextBlock, map_blocks
+from stayline.llm.text_blocks import TextBlock, carried, map_blocks
 
 _BLOCK_BYTES = 1 << 20
 _CACHED_WORDS = 300_000
@@ -164,12 +164,12 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     with open(tokenizer_file, encoding="utf-8") as source:
         specification = source.read()
-    kept = [f for f in docs.schema.fields if f.name != "text"]
+    kept, fields = carried(docs, "ids", "decoded")
 
     def encode(block: TextBlock) -> dict:
         encoder, raw, cut = _encoder(specification), block.raw.tobytes(), block.offsets.tolist()
         ids = encoder.encode([raw[a:b].decode("utf-8", "replace") for a, b in zip(cut, cut[1:])])
         return {"ids": pa.array(ids, pa.list_(pa.int32())), "decoded": pa.array(map(encoder.decode, ids), pa.string())}
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "ids array<int>, decoded string"])
-    return map_blocks(docs.select(*(f"`{f.name}`" for f in kept), "text"), "text", encode, schema, _BLOCK_BYTES)
+    return map_blocks(docs.select(*kept, "text"), "text", encode, fields + "ids array<int>, decoded string",
+                      _BLOCK_BYTES)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.llm.storage import stored
-from stayline.llm.text_blocks import NOT_SPACE, TextBlock, mix, text_blocks
+from stayline.llm.text_blocks import NOT_SPACE, TextBlock, carried, mix, text_blocks
 
 CLASSES = 64
 HEAD_SHARE = 2.0 ** -20
@@ -167,7 +167,8 @@ def exchange_classes(follows: np.ndarray, classes: int = CLASSES, passes: int =
                     + _entropy(joint + before[:, None]).sum(axis=0) - _entropy(joint).sum(axis=0)
                     - _entropy(diagonal + after) - _entropy(diagonal + before) + _entropy(diagonal)
                     + _entropy(diagonal + after + before + own))
-            for total, more in ((joint.sum(axis=1), after.sum() + own), (joint.sum(axis=0), before.sum() + own)):
+            for total, more in ((joint.sum(axis=1) + before, after.sum() + own),
+                                (joint.sum(axis=0) + after, before.sum() + own)):
                 gain -= _entropy(total + more) - _entropy(total)
             best = int(gain[:free].argmax())
             if gain[best] <= gain[now] + 1e-9:
@@ -231,7 +232,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     Adds ``n_tokens``, ``n_known``, ``train_tokens``, ``unigram_score`` (smoothed
     word counts alone) and ``score``, both as log10 probabilities.
     """
-    kept = [f for f in docs.schema.fields if f.name != "text"]
+    kept, fields = carried(docs, "n_tokens", "n_known", "train_tokens", "unigram_score", "score")
     head, head_counts, units = model.head, model.head_counts, model.units
     member, transition, emission = model.classes, model.transition, model.emission
     end_count = int(head_counts[head == _END].sum())
@@ -261,8 +262,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
                 tail = pa.StructArray.from_arrays(
                     [pa.array(word[start].view(np.int64)), pa.array(np.diff(np.append(start, len(of))))],
                     ["word", "times"])
-                columns = {f.name: batch.column(f.name).slice(first, n) for f in kept}
-                yield pa.RecordBatch.from_pydict(columns | {
+                yield pa.RecordBatch.from_pydict({
+                    "carried": batch.column("carried").slice(first, n),
                     "row": batch.column("row").slice(first, n),
                     "n_tokens": pa.array(words.counts + 1),
                     "known": pa.array(np.bincount(rows[known], minlength=n) + (end_count > 0)),
@@ -270,10 +271,9 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
                     "steps": pa.array(np.diff(sums[edges])),
                     "tail": pa.ListArray.from_arrays(ends, tail)})
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
-    schema = ", ".join([*fields, "row bigint, n_tokens bigint, known bigint, seen double, steps double, "
-                                 "tail array<struct<word:bigint,times:bigint>>"])
-    scanned = stored(docs.select(*(f"`{f.name}`" for f in kept), "text",
+    schema = (f"carried struct<{fields.rstrip(', ')}>, row bigint, n_tokens bigint, known bigint, seen double, "
+              "steps double, tail array<struct<word:bigint,times:bigint>>")
+    scanned = stored(docs.select(F.struct(*kept).alias("carried"), "text",
                                  F.monotonically_increasing_id().alias("row")).mapInArrow(scan, schema), "scan")
     times = F.col("rare.times")
     rare = (scanned.select("row", F.explode("tail").alias("rare"))
@@ -282,7 +282,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
                                 F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("rare_known")))
     seen = F.col("seen") + F.coalesce("rare_seen", F.lit(0.0))
     return scanned.drop("tail").join(rare, "row", "left").select(
-        *(f"`{f.name}`" for f in kept), "n_tokens",
+        "carried.*", "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("bigint").alias("train_tokens"),
         (seen - F.col("n_tokens") * scale).alias("unigram_score"),

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.llm.text_blocks import TextBlock, map_blocks, text_blocks
+from stayline.llm.text_blocks import TextBlock, carried, map_blocks, text_blocks
 
 GRAM_BITS = 14
 SAMPLE_ROWS = 6_000
@@ -194,7 +194,7 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text decides. The other columns pass through, ``text`` does not.
     """
-    kept = [f for f in docs.schema.fields if f.name not in ("text", "lang_pred", "score")]
+    kept, fields = carried(docs, "lang_pred", "score")
     names = np.array([*model.labels, UNDETERMINED], dtype=object)
 
     def predict(batches):
@@ -214,13 +214,12 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 seen = batch.column("has_letter").slice(first, block.rows).to_numpy(zero_copy_only=False)
                 best[~seen] = len(names) - 1
                 score[~seen] = 0.0
-                columns = {f.name: batch.column(f.name).slice(first, block.rows) for f in kept}
-                yield pa.RecordBatch.from_pydict(
-                    columns | {"lang_pred": pa.array(names[best], pa.string()), "score": pa.array(score)})
+                yield pa.RecordBatch.from_pydict({
+                    "carried": batch.column("carried").slice(first, block.rows),
+                    "lang_pred": pa.array(names[best], pa.string()), "score": pa.array(score)})
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept),
-                        "lang_pred string", "score double"])
     text = F.coalesce("text", F.lit(""))
-    return (docs.select(*(F.col(f"`{f.name}`") for f in kept), F.lower(text).alias("text"),
+    return (docs.select(F.struct(*kept).alias("carried"), F.lower(text).alias("text"),
                         text.rlike(r"\p{L}").alias("has_letter"))
-            .mapInArrow(predict, schema))
+            .mapInArrow(predict, f"carried struct<{fields.rstrip(', ')}>, lang_pred string, score double")
+            .select("carried.*", "lang_pred", "score"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stayline.llm.license_rules import Rule
-from stayline.llm.text_blocks import ALPHANUMERIC, TextBlock, map_blocks
+from stayline.llm.text_blocks import ALPHANUMERIC, TextBlock, carried, map_blocks
 
 FINDING = "struct<label:string,first_word:bigint,last_word:bigint,confidence:double,phrase:boolean>"
 
@@ -61,7 +61,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     A finding has a label, its first and last word (counted from 0), the rule's
     confidence, and whether it is a phrase. The text itself is dropped.
     """
-    kept = [f for f in docs.schema.fields if f.name != "text"]
+    kept, fields = carried(docs, "n_words", "findings")
     compiled = None
 
     def scan(block: TextBlock) -> dict:
@@ -94,6 +94,5 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                 "findings": pa.ListArray.from_arrays(pa.array(np.cumsum(ends, dtype=np.int32)),
                                                      pa.array(out, type=kind))}
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept),
-                        f"n_words bigint, findings array<{FINDING}>"])
-    return map_blocks(docs.select(*(f"`{f.name}`" for f in kept), "text"), "text", scan, schema)
+    return map_blocks(docs.select(*kept, "text"), "text", scan,
+                      f"{fields}n_words bigint, findings array<{FINDING}>")

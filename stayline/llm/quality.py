@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stayline.llm.text_blocks import ALPHANUMERIC, TextBlock, map_blocks
+from stayline.llm.text_blocks import ALPHANUMERIC, TextBlock, carried, map_blocks, text_blocks
 
 SAMPLE_ROWS = 20_000
 FEATURES = ("words", "word_length", "upper_share", "symbol_share", "stop_share", "digit_share",
@@ -199,18 +199,18 @@ def fit_quality_model(labelled: DataFrame, cycles: int = 120, rate: float = 0.15
     return model
 
 
-def score_quality(docs: DataFrame, model: QualityModel, keep_text: bool = False) -> DataFrame:
-    """``score`` for every row of ``docs(doc_id, text, ...)``.
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """``score`` for every row of ``docs(doc_id, text, ...)``; the text is dropped."""
+    kept, fields = carried(docs, "score")
+    return map_blocks(docs.select(*kept, "text"), "text", lambda block: {"score": model.predict(text_figures(block))},
+                      fields + "score double")
 
-    ``keep_text`` returns the text as well, for filters that pass rows on.
-    """
-    kept = [f for f in docs.schema.fields if f.name not in ("text", "score")]
-    columns = [f"`{f.name}`" for f in kept]
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
-    source = docs.select(*columns, "text")
-    if keep_text:
-        source = docs.selectExpr(*columns, "text AS `text `", "text")
-        schema.append("`text ` string")
-    scored = map_blocks(source, "text", lambda block: {"score": model.predict(text_figures(block))},
-                        ", ".join([*schema, "score double"]))
-    return scored.withColumnRenamed("text ", "text") if keep_text else scored
+
+def keep_good(docs: DataFrame, model: QualityModel, least: float) -> DataFrame:
+    """The rows of ``docs`` that score ``least`` or more, with all their columns."""
+    def judge(batches):
+        for batch in batches:
+            for first, block in text_blocks(batch.column("text")):
+                yield batch.slice(first, block.rows).filter(pa.array(model.predict(text_figures(block)) >= least))
+
+    return docs.mapInArrow(judge, docs.schema)

@@ -175,6 +175,16 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
         first = stop
 
 
+def carried(docs: DataFrame, *added: str) -> tuple[list[str], str]:
+    """Names of the columns that pass through an operator, and their schema.
+
+    That is all but the text and the columns the operator adds: an input column
+    of the same name, in any case, is replaced.
+    """
+    fields = [f for f in docs.schema.fields if f.name.lower() not in {"text", *added}]
+    return [f"`{f.name}`" for f in fields], "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in fields)
+
+
 def map_blocks(df: DataFrame, text: str, function: Callable[[TextBlock], dict], schema: str,
                limit: int = BLOCK_BYTES) -> DataFrame:
     """Add columns computed from whole blocks of texts.

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stayline.llm.text_blocks import ALPHANUMERIC, TextBlock, Words, map_blocks
+from stayline.llm.text_blocks import ALPHANUMERIC, TextBlock, Words, carried, map_blocks
 
 SAMPLE_ROWS = 12_000
 FACTORS = 6
@@ -114,7 +114,7 @@ def learn(flat: np.ndarray, ends: np.ndarray, y: np.ndarray, epochs: int = 6, mi
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``score`` for every row of ``docs(doc_id, text, ...)``; the text is dropped."""
-    kept = [f for f in docs.schema.fields if f.name not in ("text", "score")]
+    kept, fields = carried(docs, "score")
     low = np.uint64((1 << _FILTER_BITS) - 1)
     maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
     maybe[(model.terms & low).astype(np.int64)] = True
@@ -135,5 +135,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                             - np.bincount(rows, x * x, minlength=block.rows))
         return {"score": 1 / (1 + np.exp(-np.clip(total, -30, 30)))}
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "score double"])
-    return map_blocks(docs.select(*(f"`{f.name}`" for f in kept), "text"), "text", score, schema)
+    return map_blocks(docs.select(*kept, "text"), "text", score, fields + "score double")
