@@ -28,8 +28,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """Documents whose quality score reaches ``KEEP_SCORE``."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = quality.fit_quality_model(sample_labelled(docs, labels, "quality", quality.SAMPLE_ROWS))
-    scored = quality.score_quality(docs, model, keep_text=True)
-    return scored.filter(scored["score"] >= KEEP_SCORE).select(*docs.columns)
+    return quality.keep_good(docs, model, KEEP_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
