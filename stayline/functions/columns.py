@@ -34,8 +34,9 @@ def lenient_number(c, fill: float = 0.0) -> Column:
 
 
 def truncated_count(c) -> Column:
-    """An episode count from text: a decimal truncated toward zero."""
-    return parse_decimal(c).cast("bigint")
+    """An episode count from text: a decimal truncated toward zero, NULL when
+    it is too large for a count."""
+    return parse_decimal(c).try_cast("bigint")
 
 
 # Keyed hashing: a row's pseudo-random draw is a function of the seed, the

@@ -145,6 +145,7 @@ def roc_curve(pred: DataFrame) -> DataFrame:
 
     A score other than the first and last is dropped when its own counts
     equal those of the next lower score: the three points are collinear.
+    Without a negative (positive) row the false (true) positive rate is NULL.
     """
     d = _descending_counts(pred)
     positives, negatives, last = d.agg(F.sum("pos"), F.sum("neg"), F.max("idx")).first()
@@ -157,8 +158,8 @@ def roc_curve(pred: DataFrame) -> DataFrame:
     points = numbered.select(
         F.col("cum_one").cast("int").alias("point"),
         F.col("y_proba").alias("threshold"),
-        (F.col("cum_neg") / negatives).alias("fpr"),
-        (F.col("cum_pos") / positives).alias("tpr"))
+        F.try_divide("cum_neg", F.lit(negatives)).alias("fpr"),
+        F.try_divide("cum_pos", F.lit(positives)).alias("tpr"))
     origin = pred.sparkSession.range(1).select(
         F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
         F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +22,17 @@ from .ordering import running_totals
 
 
 def continuation_pipeline(features, label: str, seed: int = 42) -> Pipeline:
-    """Gradient-boosted trees: 100 trees of depth 3, learning rate 0.1."""
+    """Gradient-boosted trees: 100 trees of depth 3, learning rate 0.1.
+
+    An item none of whose events has a known propensity has no mean; the saved
+    pipeline reads it as 0.5, so every row is trained on and scored.
+    """
+    known = SQLTransformer(statement="SELECT * EXCEPT (item_mean_p_continue), "
+                                     "coalesce(item_mean_p_continue, 0.5D) AS item_mean_p_continue FROM __THIS__")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
     gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=100, maxDepth=3, stepSize=0.1,
                         subsamplingRate=1.0, maxBins=64, seed=seed, lossType="logistic")
-    return Pipeline(stages=[assembler, gbt])
+    return Pipeline(stages=[known, assembler, gbt])
 
 
 def churn_pipeline(features, label: str, seed: int = 42, num_trees: int = 200,

@@ -184,7 +184,7 @@ def describe_numeric(df: DataFrame, columns, percentiles=(0.25, 0.5, 0.75),
     """Per column: count, mean, sample standard deviation, min, the given
     interpolated percentiles and max; one row per column, named ``feature``.
 
-    The columns are stacked into (feature, value) pairs first, so one pass of
+    An empty table gives a count of 0 and nulls. The columns are stacked into (feature, value) pairs first, so one pass of
     grouped aggregation covers every column.
     """
     stacked = df.select(F.explode(F.array(*[
@@ -194,8 +194,9 @@ def describe_numeric(df: DataFrame, columns, percentiles=(0.25, 0.5, 0.75),
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
     qs = quantile_columns(stacked, "value", list(percentiles), list(names), ["feature"])
-    return basic.join(qs, "feature", "left").select(
-        "feature", "count", "mean", "std", "min", *names, "max")
+    features = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("feature"))
+    return features.join(basic, "feature", "left").join(qs, "feature", "left").select(
+        "feature", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", *names, "max")
 
 
 def value_counts(df: DataFrame, column: str, count_name: str = "count") -> DataFrame:

@@ -124,9 +124,17 @@ def top_item_retention(logs: DataFrame, n: int = 5) -> DataFrame:
 
 
 def retention_matrix(curves: DataFrame, titles: list[str]) -> DataFrame:
-    """Curves in wide form: a row per episode, a continuation column per title."""
-    return (curves.groupBy("episode_number")
-            .pivot("item_title", titles)
+    """Curves in wide form: a row per episode, a continuation column per title.
+
+    A column is named by the title's number and the title, because titles may
+    differ in case only and column names may not.
+    """
+    names = [f"{i} {title}" for i, title in enumerate(titles, 1)]
+    if not names:
+        return curves.select("episode_number").distinct()
+    named = F.create_map(*[F.lit(x) for pair in zip(titles, names) for x in pair])
+    return (curves.withColumn("column", F.element_at(named, F.col("item_title")))
+            .groupBy("episode_number").pivot("column", names)
             .agg(F.first("continuation_rate"))
             .orderBy("episode_number"))
 

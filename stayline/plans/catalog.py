@@ -33,7 +33,7 @@ def catalog_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def episode_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per episode of every item; written as the episodes table."""
-    path = work_dir(spark, tables_dir, "catalog", "episodes_only")
+    path = work_dir(spark, tables_dir, "catalog", "episodes")
     write_table(K.expand_episodes(catalog_table(spark, tables_dir)), path)
     return spark.read.parquet(path)
 

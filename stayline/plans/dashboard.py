@@ -9,6 +9,8 @@ collected until the caller renders it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from ..operators import models as M
 from ..operators import play as P
 from ..operators import stats as S
 from ..operators import viewing as V
+from ..session import checkpointed
 from ..sources.tables import watch_events
 from . import compare as CMP
 from . import models as PM
@@ -29,7 +32,8 @@ from .params import busiest_episode, busiest_item, median_player
 class ViewingDashboard:
     """The viewing dashboard's seven pages."""
 
-    PAGES = ["overview", "retention", "binge", "top_items", "cohorts", "engagement", "model"]
+    PAGES = ["overview", "retention", "binge", "top_items", "cohorts", "engagement", "model", "importances",
+             "predictions"]
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -64,6 +68,9 @@ class ViewingDashboard:
     def model_performance(self) -> DataFrame:
         return E.binary_metrics(self.scored).join(E.roc_auc(self.scored).select("roc_auc"))
 
+    def importances(self) -> DataFrame:
+        return M.feature_importance(self.model, self.spark)
+
     def predictions(self, item_id: int | None = None, episode_number: int | None = None,
                     n: int = 20) -> DataFrame:
         item_id = busiest_item(self.logs) if item_id is None else item_id
@@ -75,7 +82,8 @@ class ViewingDashboard:
     def page(self, name: str) -> DataFrame:
         return {"overview": self.overview, "retention": self.retention, "binge": self.binge,
                 "top_items": self.top_items, "cohorts": self.cohorts, "engagement": self.engagement,
-                "model": self.model_performance}[name]()
+                "model": self.model_performance, "importances": self.importances,
+                "predictions": self.predictions}[name]()
 
     def close(self) -> None:
         self.logs.unpersist()
@@ -85,7 +93,7 @@ class ViewingDashboard:
 class PlayDashboard:
     """The play dashboard's four pages and the comparison dashboard."""
 
-    PAGES = ["overview", "tiers", "model", "player", "comparison"]
+    PAGES = ["overview", "tiers", "model", "player", "distributions", "rates", "importances"]
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -107,36 +115,38 @@ class PlayDashboard:
         user_id = median_player(self.churn) if user_id is None else user_id
         return P.player_profile(self.tiered, self.churn, user_id)
 
-    def comparison(self) -> DataFrame:
-        return CMP.compare_rates(self.spark, self.tables_dir)
+    def compared(self, what: str) -> DataFrame:
+        """A table of the comparison dashboard."""
+        return {"distributions": CMP.compare_distributions, "rates": CMP.compare_rates,
+                "importances": PM.compare_importances}[what](self.spark, self.tables_dir)
 
     def page(self, name: str) -> DataFrame:
-        return {"overview": self.overview, "tiers": self.tiers, "model": self.model_page,
-                "player": self.player, "comparison": self.comparison}[name]()
+        pages = {"overview": self.overview, "tiers": self.tiers, "model": self.model_page, "player": self.player}
+        return pages[name]() if name in pages else self.compared(name)
 
     def close(self) -> None:
         self.tiered.unpersist()
         self.churn.unpersist()
 
 
-def _page_index(pages: dict) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("page"), "rows")
-             for name, df in pages.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _served(dashboard) -> DataFrame:
+    """Every page with its default widgets: a row per figure row, as JSON.
+
+    The pages are computed and written before the dashboard's caches go.
+    """
+    try:
+        pages = [dashboard.page(name).select(F.lit(name).alias("page"), F.to_json(F.struct("*")).alias("figures"))
+                 for name in dashboard.PAGES]
+        return checkpointed(reduce(DataFrame.unionByName, pages))
+    finally:
+        dashboard.close()
 
 
 def viewing_dashboard_session(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Open a viewing dashboard session and render every page with its
-    default widgets; one row per page with the number of rows it shows."""
-    dash = ViewingDashboard(spark, tables_dir)
-    return _page_index({name: dash.page(name) for name in ViewingDashboard.PAGES})
+    """The figures of all pages of the viewing dashboard, from one session."""
+    return _served(ViewingDashboard(spark, tables_dir))
 
 
 def play_dashboard_session(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Open a play dashboard session and render every page with its default
-    widgets; one row per page with the number of rows it shows."""
-    dash = PlayDashboard(spark, tables_dir)
-    return _page_index({name: dash.page(name) for name in PlayDashboard.PAGES})
+    """The figures of all pages of the play and comparison dashboards."""
+    return _served(PlayDashboard(spark, tables_dir))

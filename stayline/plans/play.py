@@ -9,7 +9,7 @@ the lineage, so later stages never recompute the ingestion.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import play as P
@@ -148,19 +148,22 @@ def approx_playtime_quantiles(spark: SparkSession, tables_dir: str,
     so the cost stays flat for any number of players; each value is an
     actual total whose rank is within ``n / accuracy`` of ``q n``.
     """
-    churn = churn_table(spark, tables_dir)
-    qs = churn.agg(F.percentile_approx("total_playtime_value", list(probs), accuracy).alias("v"))
+    totals = P.user_totals(P.play_ingestion(_records(spark, tables_dir)))
+    qs = totals.agg(F.percentile_approx("total_playtime_value", list(probs), accuracy).alias("v"))
     return qs.select(F.posexplode("v").alias("i", "value")).select(
         F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1).alias("probability"),
         F.col("value").cast("double").alias("value"))
 
 
-def approx_top_games(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """Most frequent games of a very large log.
+def approx_top_games(spark: SparkSession, tables_dir: str, n: int = 20, tracked: int = 10_000) -> DataFrame:
+    """Most frequent games of a very large log, with their approximate counts.
 
-    Counting a name is one hash aggregation whose map-side step combines
-    each task's rows before the shuffle, so even the hottest game sends one
-    row per task; the counts are therefore exact, well within the allowed
-    error, at the cost of one partial-aggregation pass.
+    A frequent-items sketch of at most ``tracked`` names per task replaces the
+    shuffle of every distinct name. A count is off by less than 4 rows in
+    ``tracked``, 0.04% at the default, so no game above 1% can be missed.
     """
-    return P.top_games(_records(spark, tables_dir), n)
+    names = _records(spark, tables_dir).where("game_name <> ''").select("game_name")
+    top = names.agg(F.expr(f"approx_top_k(game_name, {int(n)}, {int(tracked)})").alias("top")).select(F.explode("top").alias("t"))
+    order = Window.orderBy(F.desc("t.count"), F.asc("t.item"))  # at most n rows
+    return top.select(F.row_number().over(order).alias("rank"), F.col("t.item").alias("game_name"),
+                      F.col("t.count").alias("records")).orderBy("rank")

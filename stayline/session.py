@@ -61,14 +61,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
+def _file_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Name, size and modification time of every file below ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
+
+
 def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Folder for the outputs derived from one set of input tables.
 
-    Each input folder gets its own subfolder (named by a digest of its path),
-    so models and tables built from different inputs never mix.
+    The subfolder is named by a digest of the folder's path and of its files'
+    names, sizes and times. Models and tables built from different inputs never
+    mix, and once a table changes, nothing built from its old rows is reused.
     """
     norm = os.path.abspath(tables_dir.rstrip("/")) if "://" not in tables_dir else tables_dir.rstrip("/")
-    tag = os.path.basename(norm) + "-" + hashlib.sha1(norm.encode()).hexdigest()[:10]
+    tag = os.path.basename(norm) + "-" + hashlib.sha1("\n".join([norm, *_file_versions(spark, tables_dir)]).encode()).hexdigest()[:10]
     return "/".join([checkpoint_root(spark), "stayline", tag, *parts])
 
 

@@ -78,16 +78,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-
-
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Scan any Parquet dataset, optionally with a declared schema."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """Scan one raw table with its declared schema.
+
+    A declared schema alone would read a missing column as nulls, so the files'
+    own schema is checked first.
+    """
+    path, schema = table_path(tables_dir, name), SCHEMAS[name]
+    require_columns(spark.read.parquet(path), schema.fieldNames(), name)
+    return spark.read.schema(schema).parquet(path)
 
 
 def watch_events(spark: SparkSession, tables_dir: str) -> DataFrame:
