@@ -71,6 +71,22 @@ def binge_depth(logs: DataFrame) -> DataFrame:
             .agg(F.max("episode_number").alias("max_episode")))
 
 
+def completion_funnel(depth: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per item, how many of its viewers reached each quarter of its episodes.
+
+    Viewers are counted per item and depth before the join, so an item brings at
+    most one row per depth. Items without a positive episode count are left out.
+    """
+    known = catalog.where("episodes > 0").select("item_id", "episodes")
+    counted = (depth.where(F.col("max_episode").isNotNull())
+               .groupBy("item_id", "max_episode").agg(F.count(F.lit(1)).alias("viewers")).join(known, "item_id"))
+    quarters = counted.select("*", F.explode(F.array(*[F.lit(q) for q in (1, 2, 3, 4)])).alias("quarter"))
+    reached = F.when(F.col("max_episode") * 4 >= F.col("quarter") * F.col("episodes"), F.col("viewers")).otherwise(0)
+    return (quarters.groupBy("item_id", "quarter", "episodes")
+            .agg(F.sum("viewers").alias("viewers_started"), F.sum(reached).alias("viewers_reached"))
+            .withColumn("share", F.col("viewers_reached") / F.col("viewers_started")))
+
+
 def binge_depth_distribution(depth: DataFrame) -> DataFrame:
     """Number of (viewer, item) pairs stopping at each depth."""
     return (depth.where(F.col("max_episode").isNotNull())

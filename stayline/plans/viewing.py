@@ -12,6 +12,7 @@ from ..operators import viewing as V
 from ..functions.columns import QUARTILE_LABELS, label_of
 from ..session import checkpointed
 from ..sources.tables import watch_events
+from .catalog import catalog_table
 from .params import busiest_item, most_common_title
 
 
@@ -180,3 +181,8 @@ def cohort_date_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 def viewing_log_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and per-column type and non-null count of the log."""
     return S.table_profile(_logs(spark, tables_dir))
+
+
+def item_completion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each item's viewers who reach each quarter of its episodes."""
+    return V.completion_funnel(V.binge_depth(_logs(spark, tables_dir)), catalog_table(spark, tables_dir))

@@ -28,7 +28,7 @@ ODD_CASES = ["retention_by_episode", "item_stats", "viewer_cohorts", "cohort_sur
              "churn_features", "playtime_tiers", "catalog_build", "episode_table", "top_tags",
              "continuation_features", "continuation_split", "baseline_roc_curve", "baseline_roc_auc",
              "engagement_quartile_summary", "playtime_box_by_tier", "sample_watch_events",
-             "validate_watch_events", "item_score_weights", "catalog_envelope"]
+             "validate_watch_events", "item_score_weights", "catalog_envelope", "item_completion_funnel"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
