@@ -87,15 +87,3 @@ QUARTILE_LABELS = ["Q1 (low)", "Q2", "Q3", "Q4 (high)"]
 
 def label_of(rank_col, labels) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in labels]), _col(rank_col) + 1)
-
-
-def wall_clock_micros(c) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a ``TIMESTAMP_NTZ`` value, read
-    from its calendar fields so no time zone (and no daylight-saving shift)
-    can reorder two values. NULL stays NULL."""
-    t = _col(c)
-    day_micros = F.lit(86_400_000_000).cast("bigint")
-    return (F.unix_date(F.to_date(t)).cast("bigint") * day_micros
-            + F.hour(t).cast("bigint") * F.lit(3_600_000_000)
-            + F.minute(t).cast("bigint") * F.lit(60_000_000)
-            + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("bigint"))

@@ -103,19 +103,13 @@ def score_counts(pred: DataFrame, group_cols=()) -> DataFrame:
         F.sum(F.when(F.col("y_true") == 0, 1).otherwise(0)).cast("bigint").alias("neg"))
 
 
-def roc_auc(pred: DataFrame, group_cols=(), small_groups: bool = True) -> DataFrame:
+def roc_auc(pred: DataFrame, group_cols=()) -> DataFrame:
     """Exact ROC AUC: the share of (positive, negative) pairs ranked in the
     right order, tied scores counting one half. NULL with one class."""
     g = list(group_cols)
-    counts = score_counts(pred.where(F.col("y_proba").isNotNull()), g)
-    return roc_auc_from_counts(counts, g, small_groups)
-
-
-def roc_auc_from_counts(counts: DataFrame, group_cols=(), small_groups: bool = True) -> DataFrame:
-    """:func:`roc_auc` from the output of :func:`score_counts` (null scores
-    already dropped), for callers that materialize the counts first."""
-    g = list(group_cols)
-    below = running_totals(counts, ["y_proba"], ["neg"], g, inclusive=False, small_groups=small_groups)
+    # written once, so that ordering the scores does not compute them again
+    counts = checkpointed(score_counts(pred.where(F.col("y_proba").isNotNull()), g))
+    below = running_totals(counts, ["y_proba"], ["neg"], g, inclusive=False)
     agg = below.groupBy(*g).agg(
         F.sum("pos").cast("bigint").alias("positives"),
         F.sum("neg").cast("bigint").alias("negatives"),
@@ -134,8 +128,9 @@ def roc_auc_from_counts(counts: DataFrame, group_cols=(), small_groups: bool = T
 def _descending_counts(pred: DataFrame) -> DataFrame:
     """Per distinct score in descending order: its index (1 = highest), its
     own counts and the counts of all rows scoring at least as high."""
-    counts = score_counts(pred.where(F.col("y_proba").isNotNull())).withColumn("one", F.lit(1).cast("bigint"))
-    # written once: the curves read it for their totals and again for points
+    # both written once: the order reads the counts three times, and the curves their totals and points
+    counts = checkpointed(score_counts(pred.where(F.col("y_proba").isNotNull()))
+                          .withColumn("one", F.lit(1).cast("bigint")))
     return checkpointed(running_totals(counts, ["y_proba"], ["one", "pos", "neg"], descending=True)
                         .withColumnRenamed("cum_one", "idx"))
 

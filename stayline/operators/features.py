@@ -4,27 +4,18 @@ Each kept viewing event gets item-level aggregates and the viewer's prior
 history. Item aggregates come from a per-item table joined back on
 ``item_id`` (AQE broadcasts it when small and splits a hot item's join
 partition when not). The history features are running counts and means
-over each viewer's rows ordered by (watch_start_time, event_id): windows
-per viewer while every viewer fits in one task, range-split running totals
-when one viewer holds more rows than that.
+over each viewer's rows ordered by (watch_start_time, event_id), taken over
+ranges of rows, so a viewer with any number of events is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import wall_clock_micros
-from .ordering import default_ranges, range_edges, running_totals
+from .ordering import ROWS_PER_RANGE, running_totals
 from .viewing import item_stats
 
-# stands in for a missing event time: below every real one
-EARLIEST = -(2 ** 63)
-
-# The most rows of one viewer that a single task sorts for the history
-# windows; a larger viewer switches to range-split running totals.
-MAX_WINDOW_ROWS = 2_000_000
-
 REQUIRED = ["user_id", "episode_number", "watch_time_sec", "completed_fraction", "engagement_level"]
 
 FEATURES = ["episode_number", "watch_time_sec", "completed_fraction", "engagement_level",
@@ -53,71 +44,32 @@ def incomplete_rows(logs: DataFrame) -> DataFrame:
     return logs.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def continuation_dataset(logs: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def continuation_dataset(logs: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Identifying columns, the label and the ten features, one row per kept row.
 
     The first event of a viewer has no history; its prior continuation rate
-    is the mean label over all kept rows (a scalar subquery).
-
-    One aggregate finds the mean label and the largest viewer's row count.
-    When every viewer fits in one task (at most ``max_window_rows`` rows)
-    the history comes from windows per viewer, one shuffle; otherwise from
-    range-split running totals, which spread a hot viewer over many tasks.
-    Both give the same rows.
+    is the mean label over all kept rows.
     """
     kept = complete_rows(logs)
     stats = item_stats(kept)
-    found = (kept.groupBy("user_id")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("s"), F.count(LABEL).alias("c"))
-             .agg(F.max("n").alias("largest"),
-                  F.when(F.sum("c") > 0, F.sum("s") / F.sum("c")).alias("mean")).first())
-    largest, global_mean = (found["largest"] or 0), found["mean"]
-    if largest <= max_window_rows:
-        history = _history_by_window(kept, global_mean)
-    else:
-        history = _history_by_ranges(kept, global_mean)
-    enriched = history.join(stats, "item_id", "left")
-    return enriched.select(*ID_COLUMNS, *FEATURES)
-
-
-def _history_by_window(kept: DataFrame, global_mean) -> DataFrame:
-    order = [F.col("watch_start_time"), F.col("event_id")]
-    w_user = Window.partitionBy("user_id").orderBy(*order)
-    before = w_user.rowsBetween(Window.unboundedPreceding, -1)
-    # Copies of a re-delivered event tie on (time, event_id); the per-item
-    # window breaks the tie by the per-viewer position, so both counts
-    # number the copies in the same order.
-    w_item = Window.partitionBy("user_id", "item_id").orderBy(*order, F.col("user_prev_episodes"))
-    history = kept.select(
-        "*",
-        (F.row_number().over(w_user) - 1).cast("bigint").alias("user_prev_episodes"),
-        F.coalesce(F.avg(LABEL).over(before), F.lit(global_mean).cast("double")).alias("user_prev_cont_rate"))
-    return history.withColumn(
-        "user_prev_episodes_this_item", (F.row_number().over(w_item) - 1).cast("bigint"))
-
-
-def _history_by_ranges(kept: DataFrame, global_mean) -> DataFrame:
-    one = F.lit(1).cast("bigint")
-    prepared = kept.select(
-        "*",
-        # null times sort first, as in an ascending sort
-        F.coalesce(wall_clock_micros("watch_start_time"), F.lit(EARLIEST).cast("bigint")).alias("_t"),
-        one.alias("_one"),
-        F.coalesce(F.col(LABEL).cast("double"), F.lit(0.0)).alias("_lab"),
-        F.col(LABEL).isNotNull().cast("bigint").alias("_labn"))
-    edges = range_edges(prepared, "_t", default_ranges(prepared))
-    by_user = running_totals(prepared, ["_t", "event_id"], ["_one", "_lab", "_labn"], ["user_id"],
-                             inclusive=False, edges=edges)
-    prior_rate = F.when(F.col("cum__labn") > 0, F.col("cum__lab") / F.col("cum__labn"))
+    mean_label = kept.agg(F.avg(LABEL)).first()[0]
+    raw = [*ID_COLUMNS, *FEATURES[:4]]
+    prepared = kept.select(*raw, F.lit(1).cast("bigint").alias("_one"),
+                           F.coalesce(LABEL, F.lit(0)).alias("_continued"),
+                           F.col(LABEL).isNotNull().cast("bigint").alias("_labelled"))
+    order = ["watch_start_time", "event_id"]
+    by_user = running_totals(prepared, order, ["_one", "_continued", "_labelled"], ["user_id"],
+                             inclusive=False, rows_per_range=rows_per_range)
     history = by_user.select(
-        *kept.columns, "_t", "_one",
-        F.col("cum__one").cast("bigint").alias("user_prev_episodes"),
-        F.coalesce(prior_rate, F.lit(global_mean).cast("double")).alias("user_prev_cont_rate"))
-    # ties on (time, event_id) are broken by the per-viewer position, as above
-    by_item = running_totals(history, ["_t", "event_id", "user_prev_episodes"], ["_one"], ["user_id", "item_id"],
-                             inclusive=False, edges=edges)
-    return by_item.withColumn("user_prev_episodes_this_item", F.col("cum__one").cast("bigint")) \
-        .drop("_t", "_one", "cum__one")
+        *raw, "_one", F.col("cum__one").alias("user_prev_episodes"),
+        F.coalesce(F.try_divide("cum__continued", "cum__labelled"), F.lit(mean_label).cast("double"))
+        .alias("user_prev_cont_rate"))
+    # Copies of a re-delivered event tie on (time, event_id). The viewer's count breaks
+    # the tie, so both counts number the copies in the same order.
+    by_item = running_totals(history, [*order, "user_prev_episodes"], ["_one"], ["user_id", "item_id"],
+                             inclusive=False, rows_per_range=rows_per_range)
+    return (by_item.withColumnRenamed("cum__one", "user_prev_episodes_this_item")
+            .join(stats, "item_id", "left").select(*ID_COLUMNS, *FEATURES))
 
 
 VALIDATION_REASONS = ["missing_user", "bad_episode", "missing_watch_time", "bad_fraction", "missing_engagement"]

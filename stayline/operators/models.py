@@ -7,6 +7,8 @@ probability; hard labels are ``y_proba >= threshold`` everywhere.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import keyed_uniform
 from ..session import checkpointed
 from ..sources.sinks import model_features
-from .evaluation import roc_auc, roc_auc_from_counts, score_counts
+from .evaluation import roc_auc
 from .ordering import running_totals
 
 
@@ -87,38 +89,34 @@ def permutation_importance(model: PipelineModel, rows: DataFrame, label: str, ke
     """Mean and population standard deviation of the AUC lost when one
     feature's values are shuffled across the rows, per feature.
 
-    All (feature, repeat) variants are stacked into one table and scored in
-    one pass; a permutation pairs each row's position in key order with the
-    row at the same position in a keyed random order, both positions coming
-    from distributed running counts.
+    The rows are put in one random order. In each repeat a row takes its
+    foreign values from the row a random distance further on, so one join
+    brings all features of a repeat; the variants that swap one feature each
+    are made after it and reduced to counts per score before they are shuffled.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     features = model_features(model)
-    base_auc = roc_auc(score(model, rows, label)).select("roc_auc").scalar()
-
-    one = F.lit(1).cast("bigint")
-    positioned = checkpointed(
-        running_totals(rows.withColumn("_one", one), keys, ["_one"]).withColumnRenamed("cum__one", "_pos"))
-    variants = F.array(*[F.struct(F.lit(i).alias("_f"), F.lit(r).alias("_r"))
-                         for i in range(len(features)) for r in range(repeats)])
-    stacked = positioned.select("*", F.explode(variants).alias("_v")).select("*", "_v._f", "_v._r").drop("_v")
-    values = F.array(*[F.col(c).cast("double") for c in features])
-    donors = stacked.select(
-        "_f", "_r", *keys, F.element_at(values, F.col("_f") + 1).alias("_value"),
-        keyed_uniform(seed, "permute", F.col("_f"), F.col("_r"), *[F.col(k) for k in keys]).alias("_u"),
-        one.alias("_one"))
-    donors = running_totals(donors, ["_u", *keys], ["_one"], ["_f", "_r"],
-                            edges=[i / 64 for i in range(1, 64)], small_groups=True)
-    donors = donors.select("_f", "_r", F.col("cum__one").alias("_pos"), "_value")
-    swapped = stacked.join(donors, ["_f", "_r", "_pos"])
-    for i, c in enumerate(features):
-        swapped = swapped.withColumn(c, F.when(F.col("_f") == i, F.col("_value")).otherwise(F.col(c).cast("double")))
-    scored = score(model, swapped.drop("_value"), label)
-    # one row per (variant, distinct score), written once so that finding
-    # the AUC's range edges does not rerun the permutation and scoring
-    counts = checkpointed(score_counts(scored.where(F.col("y_proba").isNotNull()), ["_f", "_r"]))
-    aucs = roc_auc_from_counts(counts, ["_f", "_r"])
-    drops = aucs.select("_f", "_r", (base_auc - F.col("roc_auc")).alias("drop"))
+    base_auc = roc_auc(score(model, rows, label)).first()["roc_auc"]
+
+    drawn = rows.select(*keys, F.col(label).alias("_label"), F.array(*[F.col(c).cast("double") for c in features])
+                        .alias("_own"), keyed_uniform(seed, "permute", *[F.col(k) for k in keys]).alias("_u"),
+                        F.lit(1).cast("bigint").alias("_one"))
+    placed = checkpointed(running_totals(drawn, ["_u", *keys], ["_one"], inclusive=False)
+                          .select("_label", "_own", F.col("cum__one").alias("_place")))
+    n = placed.count()
+    draw = random.Random(seed)
+    distances = [F.struct(F.lit(r).alias("_r"), F.lit(draw.randrange(1, max(n, 2))).cast("bigint").alias("_by"))
+                 for r in range(repeats)]
+    takers = placed.select("_label", "_own", "_place", F.explode(F.array(*distances)).alias("_d")).select(
+        "_label", "_own", "_d._r", F.pmod(F.col("_place") + F.col("_d._by"), F.lit(max(n, 1))).alias("_from"))
+    givers = placed.select(F.col("_place").alias("_from"), F.col("_own").alias("_other"))
+    variants = takers.join(givers, "_from").select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(len(features) - 1))).alias("_f"))
+    swapped = variants.select("_f", "_r", F.col("_label").alias(label), *[
+        F.when(F.col("_f") == i, F.col("_other")[i]).otherwise(F.col("_own")[i]).alias(c)
+        for i, c in enumerate(features)])
+    aucs = roc_auc(score(model, swapped, label), ["_f", "_r"])
+    drops = aucs.select("_f", (F.lit(base_auc) - F.col("roc_auc")).alias("drop"))
     names = F.element_at(F.array(*[F.lit(c) for c in features]), F.col("_f") + 1)
     summary = drops.groupBy("_f").agg(F.avg("drop").alias("mean_drop"), F.stddev_pop("drop").alias("std_drop"))
     w = Window.orderBy(F.desc("mean_drop"), F.asc("_f"))

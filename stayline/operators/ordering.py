@@ -1,100 +1,60 @@
 """Running totals over a global order without a single-partition window.
 
 A window with no ``partitionBy`` runs in one task, which does not survive
-event-sized input. :func:`running_totals` instead cuts the order into
-ranges at approximate quantiles of the leading order column, runs the
-window within each (group, range) and adds the totals of all earlier ranges
-of the group, taken from a table with one row per (group, range). The range
-count is bounded, so without groups that table is broadcast safely.
+event-sized input, and neither does a window per group when one group holds
+a third of all rows. :func:`running_totals` sorts the rows by group and order
+into ranges with Spark's range partitioner, runs the window within each range
+and adds what the group had gathered in earlier ranges. The number of ranges
+follows the number of rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-MAX_RANGES = 512
-
-
-def default_ranges(df: DataFrame) -> int:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(2, min(MAX_RANGES, parts))
-
-
-def range_edges(df: DataFrame, column: str, ranges: int) -> list:
-    """Approximate quantiles of ``column`` cutting it into ``ranges`` parts.
-
-    At most ``ranges - 1`` values reach the driver (one small row); repeats
-    are removed. An empty input gives no edges.
-    """
-    if ranges <= 1:
-        return []
-    probs = [i / ranges for i in range(1, ranges)]
-    accuracy = max(10000, 20 * ranges)
-    row = df.agg(F.percentile_approx(F.col(column), probs, accuracy).alias("e")).first()
-    edges = row["e"] if row is not None else None
-    return sorted(set(e for e in (edges or []) if e is not None))
+from functools import reduce
+from math import ceil
+from operator import and_
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-def range_index(x: Column, edges: list) -> Column:
-    """Index of the range holding ``x``: the number of edges below ``x``.
+from ..session import checkpointed
 
-    Written as a balanced tree of comparisons against constants, so it stays
-    in generated code.
-    """
-    def tree(lo: int, hi: int) -> Column:
-        # ranges lo..hi; edges[i] separates range i and i + 1
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(x <= F.lit(edges[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
-    if not edges:
-        return F.lit(0)
-    return tree(0, len(edges))
+# Rows that one task sorts.
+ROWS_PER_RANGE = 1_000_000
 
 
-def running_totals(df: DataFrame, order_cols, value_cols, group_cols=(),
-                   descending: bool = False, inclusive: bool = True,
-                   ranges: int | None = None, prefix: str = "cum_",
-                   edges: list | None = None, small_groups: bool = False) -> DataFrame:
+def running_totals(df: DataFrame, order_cols, value_cols, group_cols=(), descending: bool = False,
+                   inclusive: bool = True, prefix: str = "cum_",
+                   rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add ``cum_<v>`` for each value column: the sum of ``v`` over the rows of
     the same group that come before the row (and the row itself when
-    ``inclusive``) in the given order.
+    ``inclusive``) in the given order. Nulls come first in ascending order.
 
-    The order must be total (end it with a unique key) and its leading
-    column numeric and non-null. ``edges`` may give the range boundaries
-    when the leading column's distribution is known (a uniform hash);
-    ``small_groups`` declares that the groups are few (class labels), so
-    the per-range offsets table is bounded and can be broadcast.
+    The order should be total (end it with a unique key): rows that tie on every
+    column stay in one range. ``df`` is read three times, so write it first when
+    it is costly to compute.
     """
-    order_cols = list(order_cols)
-    value_cols = list(value_cols)
-    group_cols = list(group_cols)
-    ranges = ranges or default_ranges(df)
-    lead = order_cols[0]
-    rng = "_range"
-    if edges is None:
-        edges = range_edges(df, lead, ranges)
-    tagged = df.withColumn(rng, range_index(F.col(lead), edges))
-
-    totals = tagged.groupBy(*group_cols, rng).agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
-    range_order = F.col(rng).desc() if descending else F.col(rng).asc()
-    w_off = Window.partitionBy(*group_cols).orderBy(range_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *group_cols, rng,
-        *[F.coalesce(F.sum(f"_t_{v}").over(w_off), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
-    if not group_cols or small_groups:
-        offsets = F.broadcast(offsets)
-
-    sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
-    w = Window.partitionBy(*group_cols, rng).orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0)
-    local = tagged.select("*", *[F.sum(v).over(w).alias(f"_l_{v}") for v in value_cols])
-    joined = local.join(offsets, on=[*group_cols, rng], how="inner")
-    out_cols = []
-    for v in value_cols:
-        total = F.col(f"_o_{v}") + F.col(f"_l_{v}")
-        if not inclusive:
-            total = total - F.col(v)
-        out_cols.append(total.alias(prefix + v))
-    keep = [c for c in df.columns]
-    return joined.select(*[F.col(c) for c in keep], *out_cols)
+    groups, values = list(group_cols), list(value_cols)
+    order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
+    ranges = max(1, ceil(df.count() / rows_per_range))
+    # written once: borders drawn from a second sample of the rows could differ
+    ranged = checkpointed(df.repartitionByRange(ranges, *[F.col(g).asc() for g in groups], *order)
+                          .withColumn("_range", F.spark_partition_id()))
+
+    totals = ranged.groupBy(*groups, "_range").agg(*[F.sum(v).alias(v) for v in values])
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # only the first group of a range can have begun in an earlier one, so this has at most one row per range
+    carried = totals.select(
+        *[F.col(g).alias(f"_group_{g}") for g in groups], F.col("_range").alias("_into"),
+        F.count(F.lit(1)).over(earlier).alias("_begun"),
+        *[F.sum(v).over(earlier).alias(f"_carried_{v}") for v in values]).where("_begun > 0")
+
+    within = Window.partitionBy(*groups, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(v).over(within).alias(f"_local_{v}") for v in values])
+    same = [F.col(g).eqNullSafe(F.col(f"_group_{g}")) for g in groups]
+    joined = local.join(F.broadcast(carried), reduce(and_, same, F.col("_range") == F.col("_into")), "left")
+
+    def total(v):
+        up_to = F.coalesce(f"_carried_{v}", F.lit(0)) + F.col(f"_local_{v}")
+        return (up_to if inclusive else up_to - F.col(v)).alias(prefix + v)
+    return joined.select(*df.columns, *[total(v) for v in values])

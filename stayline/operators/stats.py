@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import checkpointed
 from .ordering import running_totals
 
 
@@ -24,13 +25,14 @@ def exact_quantiles(df: DataFrame, column: str, probs, group_cols=()) -> DataFra
     Nulls are ignored; a group without values has no rows. The value is
     ``lo + (hi - lo) * frac``, which is exactly ``lo`` when the two
     neighbouring values are equal, so edges cut between tied values never
-    split them.
+    split them. The groups are few (labels, tiers, features): one row per
+    group and probability is broadcast.
     """
     g = list(group_cols)
     x = F.col(column)
-    counts = (df.where(x.isNotNull())
-              .groupBy(*g, x.alias("_x"))
-              .agg(F.count(F.lit(1)).alias("_c")))
+    counts = checkpointed(df.where(x.isNotNull())
+                          .groupBy(*g, x.alias("_x"))
+                          .agg(F.count(F.lit(1)).alias("_c")))
     cum = running_totals(counts, ["_x"], ["_c"], g)
     sizes = counts.groupBy(*g).agg(F.sum("_c").alias("_n"))
     targets = (sizes
@@ -42,7 +44,7 @@ def exact_quantiles(df: DataFrame, column: str, probs, group_cols=()) -> DataFra
     start = F.col("cum__c") - F.col("_c")
     end = F.col("cum__c")
     cond = ((start <= F.col("_lo")) & (F.col("_lo") < end)) | ((start <= F.col("_hi")) & (F.col("_hi") < end))
-    t = (targets if g else F.broadcast(targets)).alias("t")
+    t = F.broadcast(targets).alias("t")  # groups times probabilities
     c = cum.alias("c")
     keys = [F.col(f"c.{k}") == F.col(f"t.{k}") for k in g]
     joined = c.join(t, on=keys + [cond], how="inner")
@@ -163,7 +165,7 @@ def box_stats(df: DataFrame, column: str, group_cols, count_name: str = "players
     x = F.col(column)
     vals = df.select(*g, x.alias("_x")).where(F.col("_x").isNotNull())
     if g:
-        joined = vals.join(qs, g)
+        joined = vals.join(F.broadcast(qs), g)  # one row per group
     else:
         joined = vals.select("_x", *[qs.select(c).scalar().alias(c) for c in ("q1", "median", "q3")])
     iqr = F.col("q3") - F.col("q1")

@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # checkpoints go once no DataFrame refers to them
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -87,10 +89,10 @@ def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
 def checkpointed(df):
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 
-    Used for small derived tables (one row per player or viewer) that a job
-    reads several times, for example once per quantile: later stages scan
-    the written rows instead of recomputing the raw aggregation, and a lost
-    executor does not force that recomputation either.
+    Used for derived tables that a job reads several times: later stages scan
+    the written rows instead of recomputing them, and a lost executor does not
+    force that recomputation either. Select the needed columns first, since
+    all are written and read.
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -44,7 +44,7 @@ def test_left_closed_histogram_matches_numpy(spark, xs):
        st.booleans())
 def test_running_totals_match_pandas_cumsum(spark, rows, descending):
     df = spark.createDataFrame(rows, "g bigint, k bigint, v bigint")
-    got = O.running_totals(df, ["k"], ["v"], ["g"], descending=descending, ranges=4).toPandas()
+    got = O.running_totals(df, ["k"], ["v"], ["g"], descending=descending, rows_per_range=20).toPandas()
     pdf = pd.DataFrame(rows, columns=["g", "k", "v"]).sort_values(["g", "k"], ascending=[True, not descending])
     pdf["cum_v"] = pdf.groupby("g")["v"].cumsum()
     merged = got.merge(pdf, on=["g", "k", "v"], suffixes=("", "_expected"))
@@ -54,7 +54,7 @@ def test_running_totals_match_pandas_cumsum(spark, rows, descending):
 
 def test_copies_are_numbered_from_zero(spark):
     df = spark.createDataFrame([(1, "a")] * 3 + [(2, "b")] + [(3, None)] * 2, "k bigint, s string")
-    got = sorted((r.k, r.copy_index) for r in R.number_copies(df).collect())
+    got = sorted((r.k, r.copy_index) for r in R.number_copies(df, "k").collect())
     assert got == [(1, 0), (1, 1), (1, 2), (2, 0), (3, 0), (3, 1)]
 
 
@@ -74,10 +74,22 @@ def test_split_sizes_and_invariance(spark):
     a = R.stratified_split(df, "churned", ["user_id"])
     counts = {(r.churned, r.split): r["count"] for r in a.groupBy("churned", "split").count().collect()}
     assert counts[(1, "valid")] == round(0.2 * 333) and counts[(0, "valid")] == round(0.2 * 667)
-    b = R.stratified_split(df.repartition(7), "churned", ["user_id"])
+    b = R.stratified_split(df.repartition(7), "churned", ["user_id"], rows_per_bucket=30)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
+def first_is(drawn, item):
+    return drawn[(drawn.draw_order == 1) & (drawn.item_id == item)][["user_id"]]
+
+
+def test_weighted_draw_with_one_overwhelming_item(spark):
+    items = spark.createDataFrame([(1, 1.0), (2, 1e-20), (3, 1e-20)], "item_id bigint, weight double")
+    drawn = R.weighted_draw(spark.range(20).withColumnRenamed("id", "user_id"), items, 3).toPandas()
+    assert drawn.groupby("user_id")["item_id"].agg(set).eq({1, 2, 3}).all()
+    none = R.weighted_draw(spark.range(20).withColumnRenamed("id", "user_id"), items.limit(0), 3)
+    assert none.count() == 0
+
+
 def test_weighted_draw_laws(spark):
     users = spark.range(4000).select(F.col("id").alias("user_id"))
     weights = {1: 0.5, 2: 0.3, 3: 0.15, 4: 0.05}
@@ -91,34 +103,17 @@ def test_weighted_draw_laws(spark):
     for item, w in weights.items():
         se = (w * (1 - w) / 4000) ** 0.5
         assert abs(first.get(item, 0.0) - w) <= 4 * se
+    second = drawn.merge(first_is(drawn, 1), on="user_id").query("draw_order == 2")["item_id"].value_counts(normalize=True)
+    for item, w in {2: 0.6, 3: 0.3, 4: 0.1}.items():  # what is left once item 1, half the weight, is gone
+        assert abs(second.get(item, 0.0) - w) <= 4 * (w * (1 - w) / 1900) ** 0.5
     # fewer items than k: every user gets all of them
     two = spark.createDataFrame([(1, 0.9), (2, 0.1)], "item_id bigint, weight double")
     assert R.weighted_draw(users.limit(50), two, 3).count() == 100
 
 
-def _history(df):
-    return sorted((r.event_id, r.user_prev_episodes, r.user_prev_episodes_this_item,
-                   None if r.user_prev_cont_rate is None else round(r.user_prev_cont_rate, 9))
-                  for r in df.select("event_id", "user_prev_episodes", "user_prev_episodes_this_item",
-                                     "user_prev_cont_rate").collect())
-
-
-def test_history_by_ranges_equals_history_by_windows(spark, data_root):
-    """The range-split history (used when one viewer outgrows a task) gives
-    the rows the per-viewer windows give, on the dirty tables (null times,
-    repeated events, repeated keys)."""
-    import os
-
-    from stayline.operators import features as X
-    from stayline.sources.tables import watch_events
-
-    odd = os.path.join(data_root, "odd")
-    logs = watch_events(spark, odd)
-    assert _history(X.continuation_dataset(logs, 0)) == _history(X.continuation_dataset(logs))
-
-
-def test_history_of_a_hot_viewer(spark):
-    """One viewer holds most rows (made up for the test); both plans agree."""
+def test_history_of_a_hot_viewer_over_many_ranges(spark):
+    """One viewer holds most rows, with missing and tied times and a repeated event
+    (made up for the test); the features equal those of plain pandas."""
     import datetime as dt
 
     from stayline.operators import features as X
@@ -127,9 +122,18 @@ def test_history_of_a_hot_viewer(spark):
     start = dt.datetime(2024, 1, 1)
     rows = []
     for e in range(400):
-        user = 1 if e % 5 else 2 + e % 3
-        t = None if e % 97 == 0 else start + dt.timedelta(minutes=(e * 37) % 500)
-        rows.append((e // 2 if e % 50 == 0 else e + 1000, user, 0.5, e % 4, f"item {e % 4}", 1 + e % 7,
+        t = None if e % 97 == 0 else start + dt.timedelta(minutes=(e * 37) % 50)
+        rows.append((e, 1 if e % 5 else 2 + e % 3, 0.5, e % 4, f"item {e % 4}", 1 + e % 7,
                      t, 600, 0.5, (e * 7) % 3 % 2, 0.5, t))
-    logs = spark.createDataFrame(rows, WATCH_EVENTS_SCHEMA)
-    assert _history(X.continuation_dataset(logs, 0)) == _history(X.continuation_dataset(logs))
+    rows.append(rows[7])
+    got = X.continuation_dataset(spark.createDataFrame(rows, WATCH_EVENTS_SCHEMA), rows_per_range=30).select(
+        "event_id", "user_prev_episodes", "user_prev_episodes_this_item", "user_prev_cont_rate").toPandas()
+    pdf = pd.DataFrame([(r[0], r[1], r[3], r[6] or dt.datetime(1900, 1, 1), r[9]) for r in rows],
+                       columns=["event_id", "user", "item", "t", "label"]).sort_values(["t", "event_id"])
+    pdf["n"] = pdf.groupby("user").cumcount()
+    pdf["n_item"] = pdf.groupby(["user", "item"]).cumcount()
+    before = pdf.groupby("user")["label"].cumsum() - pdf["label"]
+    pdf["rate"] = (before / pdf["n"]).where(pdf["n"] > 0, pdf["label"].mean())
+    expected = pdf[["event_id", "n", "n_item", "rate"]].sort_values(["event_id", "n"]).to_numpy()
+    found = got.sort_values(["event_id", "user_prev_episodes"]).to_numpy()
+    assert found == pytest.approx(expected)

@@ -40,9 +40,9 @@ def viewing_log(spark):
     return spark.createDataFrame(rows, WATCH_EVENTS_SCHEMA)
 
 
-@pytest.mark.parametrize("max_window_rows", [X.MAX_WINDOW_ROWS, 0], ids=["windows", "ranges"])
-def test_history_features_follow_time_then_event_id(viewing_log, max_window_rows):
-    got = {r.event_id: r for r in X.continuation_dataset(viewing_log, max_window_rows).collect()}
+@pytest.mark.parametrize("rows_per_range", [100, 2])
+def test_history_features_follow_time_then_event_id(viewing_log, rows_per_range):
+    got = {r.event_id: r for r in X.continuation_dataset(viewing_log, rows_per_range).collect()}
     expect = {1: (0, 0, 0.625), 2: (1, 0, 1.0), 3: (2, 1, 0.5), 4: (3, 2, 2 / 3),
               5: (0, 0, 0.625), 6: (1, 1, 1.0), 7: (0, 0, 0.625), 8: (1, 1, 1.0)}
     for e, (w1, w2, w3) in expect.items():
