@@ -59,10 +59,10 @@ def test_no_single_partition_window_over_events(spark, tables, plans, job):
             assert keys_and_order[-1].startswith("_range"), line
 
 
-def test_the_split_shuffles_no_full_row(spark, tables):
+def test_the_split_shuffles_no_full_row(spark, tables, capsys):
     """Only counts and the keys of the rows near the cutoff are exchanged."""
-    split = models.split_continuation(models.continuation_features(spark, tables))
-    formatted = split._explain_string(mode="formatted")
+    models.split_continuation(models.continuation_features(spark, tables)).explain("formatted")
+    formatted = capsys.readouterr().out
     exchanged = re.findall(r"\) (?:Broadcast)?Exchange.*\nInput \[\d+\]: (.*)", formatted)
     assert exchanged
     assert not [columns for columns in exchanged if "user_id" in columns]
