@@ -117,3 +117,40 @@ def catalog_envelope(releases: DataFrame) -> DataFrame:
         F.get_json_object(env, "$.lastUpdate").alias("last_update"),
         F.get_json_object(env, "$.scoreRange.minInclusive").try_cast("double").alias("score_min"),
         F.get_json_object(env, "$.scoreRange.maxInclusive").try_cast("double").alias("score_max"))
+
+
+def retention_by_tag(logs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Events, items, viewers and continuation rate of each tag; an event counts
+    once for every distinct tag of its item.
+
+    Events are combined per item and viewer before the tags multiply them.
+    """
+    tags = entries.select(F.col("entry_id").alias("item_id"), F.explode(F.array_distinct("tags")).alias("tag")) \
+        .where(F.col("tag").isNotNull())
+    pairs = logs.groupBy("item_id", "user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("label_next_episode").alias("_continued"))
+    items = pairs.groupBy("item_id").agg(F.sum("_n").alias("_n"), F.sum("_continued").alias("_continued"))
+    reach = items.join(tags, "item_id").groupBy("tag").agg(
+        F.sum("_n").alias("events"), F.count(F.lit(1)).alias("items"),
+        (F.sum("_continued") / F.sum("_n")).alias("continuation_rate"))
+    viewers = (pairs.where(F.col("user_id").isNotNull()).join(tags, "item_id").select("tag", "user_id").distinct()
+               .groupBy("tag").agg(F.count(F.lit(1)).alias("viewers")))
+    return reach.join(viewers, "tag", "left").select(
+        "tag", "events", "items", F.coalesce("viewers", F.lit(0)).alias("viewers"), "continuation_rate")
+
+
+def title_consistency(logs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each title written for an item, beside the catalog's title, the number of
+    other entries that share it, and how the two compare."""
+    written = logs.groupBy("item_id", "item_title").agg(F.count(F.lit(1)).alias("events"))
+    shared = entries.groupBy("title").agg((F.count(F.lit(1)) - 1).alias("_others"))
+    catalog = entries.join(shared, "title", "left").select(
+        F.col("entry_id").alias("item_id"), F.col("title").alias("catalog_title"), "_others", F.lit(True).alias("_known"))
+    ours, theirs = F.col("item_title"), F.col("catalog_title")
+    status = (F.when(F.col("_known").isNull(), "unknown_item")
+              .when(ours.isNull() | theirs.isNull(), "missing")
+              .when(ours == theirs, "same")
+              .when(F.trim(F.lower(ours)) == F.trim(F.lower(theirs)), "spelling").otherwise("different"))
+    return written.join(catalog, "item_id", "left").select(
+        "item_id", "item_title", "events", "catalog_title", F.coalesce("_others", F.lit(0)).alias("namesakes"),
+        status.alias("status"))

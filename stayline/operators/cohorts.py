@@ -59,6 +59,19 @@ def cohort_survival(logs: DataFrame) -> DataFrame:
         (F.col("active_users") / F.col("cohort_size")).alias("survival_rate"))
 
 
+def survival_by_group(logs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """:func:`cohort_survival` within each ``group`` of viewers; ``groups`` has
+    one row per viewer, and viewers without one are left out."""
+    days = (viewer_cohorts(logs).select("user_id", "cohort_date", "days_since_first").distinct()
+            .join(groups, "user_id"))
+    active = days.groupBy("cohort_date", group, "days_since_first").agg(F.count(F.lit(1)).alias("active_users"))
+    # everyone is active on day 0
+    sizes = active.where("days_since_first = 0").select("cohort_date", group, F.col("active_users").alias("cohort_size"))
+    return active.join(sizes, ["cohort_date", group]).select(
+        "cohort_date", group, "days_since_first", "active_users", "cohort_size",
+        (F.col("active_users") / F.col("cohort_size")).alias("survival_rate"))
+
+
 def cohort_date_list(logs: DataFrame) -> DataFrame:
     return cohort_sizes(logs).select("cohort_date").orderBy("cohort_date")
 

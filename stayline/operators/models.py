@@ -119,6 +119,6 @@ def permutation_importance(model: PipelineModel, rows: DataFrame, label: str, ke
     drops = aucs.select("_f", (F.lit(base_auc) - F.col("roc_auc")).alias("drop"))
     names = F.element_at(F.array(*[F.lit(c) for c in features]), F.col("_f") + 1)
     summary = drops.groupBy("_f").agg(F.avg("drop").alias("mean_drop"), F.stddev_pop("drop").alias("std_drop"))
-    w = Window.orderBy(F.desc("mean_drop"), F.asc("_f"))
-    return summary.select(F.row_number().over(w).cast("int").alias("rank"), names.alias("feature"),
-                          "mean_drop", "std_drop")
+    w = Window.orderBy(F.desc("mean_drop"), F.asc("feature"))
+    return summary.withColumn("feature", names).select(
+        F.row_number().over(w).cast("int").alias("rank"), "feature", "mean_drop", "std_drop")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import TIER_LABELS, label_of, lenient_number, parse_decimal
-from .stats import exact_quantiles, quantile_edges, rank_by_edges
+from .stats import box_stats, exact_quantiles, quantile_edges, rank_by_edges
 
 CHURN_FEATURES = ["total_playtime_value", "sessions", "unique_games",
                   "avg_session_length", "playtime_per_game"]
@@ -34,6 +34,16 @@ def play_events(records: DataFrame) -> DataFrame:
         & (F.col("game_name") != F.lit("")))
 
 
+def check_records(records: DataFrame) -> DataFrame:
+    """Each record with its hours as a number and the first fault found, if any."""
+    hours = parse_decimal("value")
+    game = F.nullif("game_name", F.lit(""))
+    reason = (F.when(F.col("user_id").isNull(), "missing_user").when(game.isNull(), "missing_game")
+              .when(hours.isNull(), "bad_value"))
+    return records.select("user_id", game.alias("game_name"), F.nullif("behavior", F.lit("")).alias("behavior"),
+                          hours.alias("hours"), reason.alias("reason"))
+
+
 def play_ingestion(records: DataFrame) -> DataFrame:
     """Per (player, game): summed hours (unparsable text counts 0) and record count."""
     plays = play_events(records).select("user_id", "game_name", lenient_number("value").alias("value"))
@@ -73,13 +83,26 @@ def tier_edges(churn: DataFrame) -> DataFrame:
     return quantile_edges(churn, "total_playtime_value", [0.0, 0.2, 0.4, 0.6, 0.8, 1.0])
 
 
-def playtime_tiers(churn: DataFrame) -> DataFrame:
-    """Quintile tiers of total playtime: right-closed bins, the first holding
-    the minimum, so equal totals share a tier. Equal edges fail the job."""
-    edges = tier_edges(churn).select("edges").scalar()
+def with_tiers(players: DataFrame, population: DataFrame) -> DataFrame:
+    """Add ``tier_rank`` and ``tier``: quintiles of the population's total
+    playtime as right-closed bins, the first holding the minimum, so equal
+    totals share a tier. Equal edges fail the job."""
+    edges = tier_edges(population).select("edges").scalar()
     rank = rank_by_edges(F.col("total_playtime_value"), edges, 2, 4)
-    return churn.select("user_id", "total_playtime_value", "churned",
-                        rank.alias("tier_rank"), label_of(rank, TIER_LABELS).alias("tier"))
+    return players.select("*", rank.alias("tier_rank"), label_of(rank, TIER_LABELS).alias("tier"))
+
+
+def playtime_tiers(churn: DataFrame) -> DataFrame:
+    """Each player's tier of total playtime."""
+    return with_tiers(churn, churn).select("user_id", "total_playtime_value", "churned", "tier_rank", "tier")
+
+
+def depth_box_by_tier(churn: DataFrame) -> DataFrame:
+    """Box-plot statistics of sessions and games within each non-empty tier."""
+    measures = with_tiers(churn, churn).select("tier_rank", "tier", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+        for m in ("sessions", "unique_games")])).alias("m")).select("tier_rank", "tier", "m.*")
+    return box_stats(measures, "value", ["tier_rank", "tier", "measure"])
 
 
 def tier_grid(spark: SparkSession) -> DataFrame:
@@ -108,16 +131,15 @@ def tier_churn_crosstab(tiered: DataFrame) -> DataFrame:
         .orderBy("tier_rank"))
 
 
-def tier_report(tiered: DataFrame, churn: DataFrame) -> DataFrame:
+def tier_report(churn: DataFrame) -> DataFrame:
     """Per tier: size, churn rate and mean playtime, sessions and games."""
-    joined = tiered.select("user_id", "tier_rank").join(churn, "user_id")
-    stats = joined.groupBy("tier_rank").agg(
+    stats = with_tiers(churn, churn).groupBy("tier_rank").agg(
         F.count(F.lit(1)).alias("players"),
         F.avg("churned").alias("churn_rate"),
         F.avg("total_playtime_value").alias("mean_playtime"),
         F.avg("sessions").alias("mean_sessions"),
         F.avg("unique_games").alias("mean_unique_games"))
-    return (tier_grid(tiered.sparkSession).join(F.broadcast(stats), "tier_rank", "left")
+    return (tier_grid(churn.sparkSession).join(F.broadcast(stats), "tier_rank", "left")
             .select("tier_rank", "tier", F.coalesce("players", F.lit(0)).cast("bigint").alias("players"),
                     "churn_rate", "mean_playtime", "mean_sessions", "mean_unique_games")
             .orderBy("tier_rank"))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import catalog as K
 from ..session import work_dir
+from ..sources.files import read_catalog_documents
 from ..sources.sinks import write_table
-from ..sources.tables import catalog_releases, show_entries
+from ..sources.tables import catalog_releases, show_entries, watch_events
 
 
 def catalog_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,6 +32,23 @@ def catalog_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(catalog_path)
 
 
+def import_catalog(spark: SparkSession, json_path: str) -> DataFrame:
+    """Write the item catalog of raw JSON documents, replacing any earlier one."""
+    path = work_dir(spark, json_path, "catalog", "catalog")
+    write_table(K.flatten_catalog(read_catalog_documents(spark, json_path)), path)
+    return spark.read.parquet(path)
+
+
+def title_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles of the viewing log against those of the catalog."""
+    return K.title_consistency(watch_events(spark, tables_dir), show_entries(spark, tables_dir))
+
+
+def retention_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reach and continuation rate of each catalog tag."""
+    return K.retention_by_tag(watch_events(spark, tables_dir), show_entries(spark, tables_dir))
+
+
 def episode_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per episode of every item; written as the episodes table."""
     path = work_dir(spark, tables_dir, "catalog", "episodes")

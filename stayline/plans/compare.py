@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import play as P
 from ..operators import stats as S
-from ..sources.tables import watch_events
+from ..sources.tables import play_records, watch_events
 from .play import churn_table
 
 
@@ -28,3 +29,12 @@ def compare_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (viewing.select(F.lit("viewing").alias("dataset"), F.lit("retention_rate").alias("metric"), "rate", "rows")
             .unionByName(play.select(F.lit("play").alias("dataset"), F.lit("churn_rate").alias("metric"),
                                      "rate", "rows")))
+
+
+def pick_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The choices of both dashboards: every item's episodes and every player's id."""
+    episodes = watch_events(spark, tables_dir).where(F.col("episode_number").isNotNull()).select(
+        F.lit("episode").alias("list_name"), "item_id", F.col("episode_number").alias("choice"))
+    players = P.play_events(play_records(spark, tables_dir)).select(
+        F.lit("player").alias("list_name"), F.lit(None).cast("bigint").alias("item_id"), F.col("user_id").alias("choice"))
+    return episodes.unionByName(players).distinct().orderBy("list_name", "item_id", "choice")

@@ -106,7 +106,7 @@ class PlayDashboard:
         return S.equal_width_histogram(self.churn, "total_playtime_value", bins, "players")
 
     def tiers(self) -> DataFrame:
-        return P.tier_report(self.tiered, self.churn)
+        return P.tier_report(self.churn)
 
     def model_page(self) -> DataFrame:
         return M.feature_importance(self.model, self.spark)

@@ -207,6 +207,32 @@ def churn_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.feature_importance(_churn_model(spark, tables_dir), spark)
 
 
+def _churn_validation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(_play_path(spark, tables_dir, "split")).where(F.col("split") == "valid")
+
+
+def churn_metrics_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved churn model's validation accuracy and AUC within each playtime
+    tier; a tier whose players all have one label has no AUC."""
+    model = _churn_model(spark, tables_dir)
+    valid = P.with_tiers(_churn_validation_rows(spark, tables_dir), _churn_dataset(spark, tables_dir))
+    scored = M.score(model, valid, "churned")
+    tier = ["tier_rank", "tier"]
+    means = scored.groupBy(*tier).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg((F.col("y_pred") == F.col("y_true")).cast("double")).alias("accuracy"),
+        F.avg("y_proba").alias("mean_proba"))
+    return means.join(E.roc_auc(scored, tier), tier).select(
+        *tier, "n_rows", "accuracy", "roc_auc", "mean_proba").orderBy("tier_rank")
+
+
+def churn_permutation_importance(spark: SparkSession, tables_dir: str, repeats: int = 10, seed: int = 42) -> DataFrame:
+    """AUC lost per shuffled churn feature on the validation players, beside its impurity importance."""
+    model = _churn_model(spark, tables_dir)
+    lost = M.permutation_importance(model, _churn_validation_rows(spark, tables_dir), "churned", ["user_id"], repeats, seed)
+    return lost.join(M.feature_importance(model, spark).select("feature", "importance"), "feature").select(
+        "rank", "feature", "mean_drop", "std_drop", "importance").orderBy("rank")
+
+
 def player_churn_probability(spark: SparkSession, tables_dir: str, user_id: int | None = None) -> DataFrame:
     """One player's churn probability (default: a median player)."""
     churn = _churn_dataset(spark, tables_dir)

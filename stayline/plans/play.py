@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import play as P
 from ..operators import stats as S
 from ..session import checkpointed, work_dir
+from ..sources.files import read_play_log_csv
 from ..sources.sinks import write_table
 from ..sources.tables import play_records
 from .params import median_player
@@ -49,6 +50,16 @@ def churn_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def import_play_log(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Read a headerless CSV play log, write its sound records to a clean table
+    and the others with a reason to a quarantine table, and return both."""
+    checked = P.check_records(read_play_log_csv(spark, csv_path))
+    clean, quarantine = (work_dir(spark, csv_path, "play", name) for name in ("clean_records", "quarantined_records"))
+    write_table(checked.where(F.col("reason").isNull()), clean)
+    write_table(checked.where(F.col("reason").isNotNull()), quarantine)
+    return spark.read.parquet(clean, quarantine)
+
+
 def play_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players, player-game pairs and mean playtime."""
     return P.play_overview(churn_table(spark, tables_dir))
@@ -76,8 +87,12 @@ def tier_churn_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tier: size, churn rate and mean features."""
-    churn = churn_table(spark, tables_dir)
-    return P.tier_report(P.playtime_tiers(churn), churn)
+    return P.tier_report(churn_table(spark, tables_dir))
+
+
+def depth_box_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot statistics of sessions and games per non-empty tier."""
+    return P.depth_box_by_tier(churn_table(spark, tables_dir))
 
 
 def player_profile(spark: SparkSession, tables_dir: str, user_id: int | None = None) -> DataFrame:

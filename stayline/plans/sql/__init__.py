@@ -2,7 +2,7 @@
 
 Each ``<job>.sql`` file is written for DuckDB over the raw tables
 registered as views under their own names (``watch_events``,
-``play_records``, ``show_entries``, ``viewers``, ``catalog_releases``). The
+``play_records``, ``show_entries``, ``viewers``, ``catalog_releases``, ``game_sessions``). The
 test suite runs them beside the Spark jobs and compares the results.
 """
 

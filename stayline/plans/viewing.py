@@ -73,12 +73,23 @@ def engagement_vs_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.engagement_vs_volume(_logs(spark, tables_dir))
 
 
+def _engagement_quartiles(logs: DataFrame) -> DataFrame:
+    """Viewers with a known engagement level, their episodes watched and quartile ``q``, 0 to 3."""
+    evv = checkpointed(V.engagement_vs_volume(logs).where(F.col("engagement_level").isNotNull()))
+    edges = S.quantile_edges(evv, "engagement_level", [0.0, 0.25, 0.5, 0.75, 1.0]).select("edges").scalar()
+    return evv.withColumn("q", S.rank_by_edges(F.col("engagement_level"), edges, 2, 3))
+
+
+def cohort_survival_by_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survival curves of each cohort, split by the viewer's engagement quartile."""
+    logs = _logs(spark, tables_dir)
+    quartiles = _engagement_quartiles(logs).select("user_id", label_of(F.col("q"), QUARTILE_LABELS).alias("quartile"))
+    return C.survival_by_group(logs, quartiles, "quartile")
+
+
 def engagement_quartile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Viewers cut into engagement quartiles, with episodes watched per quartile."""
-    evv = checkpointed(V.engagement_vs_volume(_logs(spark, tables_dir))
-                       .where(F.col("engagement_level").isNotNull()))
-    edges = S.quantile_edges(evv, "engagement_level", [0.0, 0.25, 0.5, 0.75, 1.0]).select("edges").scalar()
-    ranked = evv.withColumn("q", S.rank_by_edges(F.col("engagement_level"), edges, 2, 3))
+    ranked = _engagement_quartiles(_logs(spark, tables_dir))
     basic = ranked.groupBy("q").agg(
         F.count(F.lit(1)).alias("viewers"),
         F.avg("episodes_watched").alias("mean_episodes"),

@@ -1,10 +1,4 @@
-"""Readers for the raw file formats the jobs accept besides Parquet.
-
-* The play log arrives as a headerless CSV: columns are named by position,
-  extra trailing columns are tolerated and every field is read as text.
-* A catalog release may arrive as one JSON document whose ``data`` array
-  holds the entries; it is flattened to the ``show_entries`` shape.
-"""
+"""Readers for the raw file formats the jobs accept besides Parquet."""
 
 from __future__ import annotations
 
@@ -12,85 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PLAY_LOG_COLUMNS = ["user_id", "game_name", "behavior", "value", "extra"]
+from .tables import PLAY_RECORDS_SCHEMA, SHOW_ENTRIES_SCHEMA
 
 
 def read_play_log_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headerless play log by position.
+    """Read a headerless play log by position, in the shape of ``play_records``.
 
-    A doubled quote inside a quoted field is an escaped quote, as in the
-    common CSV dialect, so ``escape`` is set to the quote character. Rows
-    with fewer fields get nulls; extra fields beyond the fifth are dropped.
+    Short records end in nulls and fields after the fifth are ignored. Quoted
+    fields may hold commas, line breaks and doubled quotes. Because of the line
+    breaks one task reads a whole file, so deliver a large log in many files.
     """
-    width = 16
-    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    raw = (spark.read.schema(raw_schema)
-           .option("header", "false")
-           .option("quote", '"')
-           .option("escape", '"')
-           .option("mode", "PERMISSIVE")
-           .csv(path))
-    return raw.select(
-        F.expr("try_cast(trim(_c0) AS BIGINT)").alias("user_id"),
-        F.col("_c1").alias("game_name"),
-        F.col("_c2").alias("behavior"),
-        F.col("_c3").alias("value"),
-        F.col("_c4").alias("extra"),
-    )
-
-
-_ENTRY = T.StructType([
-    T.StructField("title", T.StringType()),
-    T.StructField("type", T.StringType()),
-    T.StructField("episodes", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("animeSeason", T.StructType([
-        T.StructField("season", T.StringType()),
-        T.StructField("year", T.LongType())])),
-    T.StructField("duration", T.StructType([
-        T.StructField("value", T.LongType()),
-        T.StructField("unit", T.StringType())])),
-    T.StructField("score", T.StructType([
-        T.StructField("arithmeticMean", T.DoubleType()),
-        T.StructField("median", T.DoubleType())])),
-    T.StructField("tags", T.ArrayType(T.StringType())),
-    T.StructField("synonyms", T.ArrayType(T.StringType())),
-    T.StructField("sources", T.ArrayType(T.StringType())),
-])
-
-CATALOG_DOCUMENT_SCHEMA = T.StructType([
-    T.StructField("lastUpdate", T.StringType()),
-    T.StructField("data", T.ArrayType(_ENTRY)),
-])
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in PLAY_RECORDS_SCHEMA])
+    records = spark.read.csv(path, schema=text, quote='"', escape='"', multiLine=True, mode="PERMISSIVE")
+    return records.withColumn("user_id", F.trim("user_id").try_cast("bigint"))
 
 
-def read_catalog_document(spark: SparkSession, path: str) -> DataFrame:
-    """Read a JSON catalog document into the ``show_entries`` shape.
+def read_catalog_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON catalog documents in the shape of ``show_entries``.
 
-    ``episodes`` is declared as text so that counts written as strings or
-    fractions survive the read; the entry id is the 0-based position in the
-    ``data`` array. One document is parsed by one task, so the exploded rows
-    are spread over the cluster before any further work.
+    A document is an object whose ``data`` list holds the entries; its other fields
+    are ignored. A document that is not valid JSON or has no such list fails the
+    job. One task reads a document, and its entries are spread before further work.
     """
-    doc = (spark.read.schema(CATALOG_DOCUMENT_SCHEMA)
-           .option("multiLine", True)
-           .option("primitivesAsString", False)
-           .json(path))
-    entries = doc.select(F.posexplode("data").alias("pos", "e"))
-    out = entries.select(
-        F.col("pos").cast("bigint").alias("entry_id"),
-        F.col("e.title").alias("title"),
-        F.col("e.type").alias("type"),
-        F.col("e.episodes").alias("episodes"),
-        F.col("e.status").alias("status"),
-        F.struct(F.col("e.animeSeason.season").alias("season"),
-                 F.col("e.animeSeason.year").alias("year")).alias("item_season"),
-        F.struct(F.col("e.duration.value").alias("value"),
-                 F.col("e.duration.unit").alias("unit")).alias("duration"),
-        F.struct(F.col("e.score.arithmeticMean").alias("arithmetic_mean"),
-                 F.col("e.score.median").alias("median")).alias("score"),
-        F.col("e.tags").alias("tags"),
-        F.col("e.synonyms").alias("synonyms"),
-        F.col("e.sources").alias("sources"),
-    )
-    return out.repartition("entry_id")
+    document = T.StructType([T.StructField("data", T.ArrayType(SHOW_ENTRIES_SCHEMA))])
+    documents = spark.read.json(path, schema=document, multiLine=True, mode="FAILFAST")
+    missing = F.raise_error(F.lit("a catalog document has no data list"))
+    entries = F.when(F.col("data").isNotNull(), F.col("data")).otherwise(missing)
+    return documents.select(F.explode(entries).alias("entry")).select("entry.*").repartition("entry_id")

@@ -59,6 +59,15 @@ SHOW_ENTRIES_SCHEMA = T.StructType([
     T.StructField("sources", T.ArrayType(T.StringType())),
 ])
 
+GAME_SESSIONS_SCHEMA = T.StructType([
+    T.StructField("session_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("game_name", T.StringType()),
+    T.StructField("started_at", T.TimestampNTZType()),
+    T.StructField("hours_played", T.DoubleType()),
+    T.StructField("logged_at", T.TimestampNTZType()),
+])
+
 CATALOG_RELEASES_SCHEMA = T.StructType([
     T.StructField("release_id", T.LongType()),
     T.StructField("envelope", T.StringType()),
@@ -68,6 +77,7 @@ SCHEMAS = {
     "watch_events": WATCH_EVENTS_SCHEMA,
     "viewers": VIEWERS_SCHEMA,
     "play_records": PLAY_RECORDS_SCHEMA,
+    "game_sessions": GAME_SESSIONS_SCHEMA,
     "show_entries": SHOW_ENTRIES_SCHEMA,
     "catalog_releases": CATALOG_RELEASES_SCHEMA,
 }
@@ -100,6 +110,10 @@ def play_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "play_records")
 
 
+def game_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "game_sessions")
+
+
 def show_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "show_entries")
 

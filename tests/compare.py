@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["watch_events", "play_records", "show_entries", "viewers", "catalog_releases"]
+TABLES = ["watch_events", "play_records", "show_entries", "viewers", "catalog_releases", "game_sessions"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

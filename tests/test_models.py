@@ -26,6 +26,22 @@ def test_churn_model_quality_and_importances(spark, small_tables, churn_run):
     assert sorted(r.rank for r in imp) == [1, 2, 3, 4, 5]
 
 
+def test_churn_metrics_by_tier(spark, small_tables, churn_run):
+    tiers = PM.churn_metrics_by_tier(spark, small_tables).collect()
+    assert sum(t.n_rows for t in tiers) == churn_run.n_valid
+    assert all(0 <= t.accuracy <= 1 and 0 <= t.mean_proba <= 1 for t in tiers)
+    # the lowest tier is exactly the churned fifth, so no tier has both labels
+    assert all(t.roc_auc is None for t in tiers)
+    assert tiers[0].mean_proba > 0.5 > tiers[-1].mean_proba
+
+
+def test_churn_permutation_importance(spark, small_tables, churn_run):
+    rows = PM.churn_permutation_importance(spark, small_tables).collect()
+    assert [r["rank"] for r in rows] == [1, 2, 3, 4, 5]
+    assert rows[0].feature == "total_playtime_value" and rows[0].mean_drop > 0.05
+    assert all(r.std_drop >= 0 for r in rows) and sum(r.importance for r in rows) == pytest.approx(1.0)
+
+
 def test_churn_scores_survive_save_and_load(spark, small_tables, scratch_dir, churn_run):
     model = PM._churn_model(spark, small_tables)
     churn = PM._churn_dataset(spark, small_tables)

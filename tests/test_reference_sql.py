@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from stayline.plans import catalog, compare, evaluation, models, play, viewing
+from stayline.plans import catalog, compare, evaluation, models, play, sessions, viewing
 from stayline.plans.sql import available, reference_sql
 from tests.compare import assert_same_rows
 
-MODULES = [viewing, play, catalog, evaluation, models, compare]
+MODULES = [viewing, play, sessions, catalog, evaluation, models, compare]
 
 
 def job(name):
@@ -28,7 +28,10 @@ ODD_CASES = ["retention_by_episode", "item_stats", "viewer_cohorts", "cohort_sur
              "churn_features", "playtime_tiers", "catalog_build", "episode_table", "top_tags",
              "continuation_features", "continuation_split", "baseline_roc_curve", "baseline_roc_auc",
              "engagement_quartile_summary", "playtime_box_by_tier", "sample_watch_events",
-             "validate_watch_events", "item_score_weights", "catalog_envelope", "item_completion_funnel"]
+             "validate_watch_events", "item_score_weights", "catalog_envelope", "item_completion_funnel",
+             "retention_by_tag", "title_consistency", "pick_lists", "cohort_survival_by_engagement",
+             "depth_box_by_tier", "play_activity_windows", "player_spells", "play_cohort_survival",
+             "inactivity_churn_features"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
