@@ -98,14 +98,13 @@ def validate_watch_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(quarantine_path).select("event_id", "reason")
 
 
-def approx_item_reach(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct viewers per item estimated with HyperLogLog++ sketches.
+def approx_item_reach(spark: SparkSession, tables_dir: str, precision: int = 14) -> DataFrame:
+    """Distinct viewers per item, estimated with sketches of at most
+    ``2 ** precision`` bytes: a relative error below 1% at the default.
 
-    Each task keeps one fixed-size sketch per item and the sketches merge,
-    so a hot item costs the same as any other; repeats cannot change a
-    sketch. The row count is exact.
+    A sketch stays small for an item with few viewers and never grows past its
+    bound for a popular one; repeats cannot change it. The row count is exact.
     """
-    logs = watch_events(spark, tables_dir)
-    return logs.groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_viewers"),
+    return watch_events(spark, tables_dir).groupBy("item_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).alias("approx_viewers"),
         F.count(F.lit(1)).alias("events"))

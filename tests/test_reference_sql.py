@@ -19,9 +19,21 @@ def job(name):
     raise LookupError(name)
 
 
+SORTED = ["cohort_date_list", "item_directory", "pick_lists"]
+
+
 @pytest.mark.parametrize("name", available())
 def test_job_matches_reference_sql(spark, tables, name):
-    assert_same_rows(job(name)(spark, tables), reference_sql(name), tables)
+    assert_same_rows(job(name)(spark, tables), reference_sql(name), tables, ordered=name in SORTED)
+
+
+def test_estimated_reach_is_close_to_the_exact_one(spark, tables):
+    exact = {r.item_id: (r.item_num_users, r.item_num_watch_events) for r in viewing.item_stats(spark, tables).collect()}
+    estimated = evaluation.approx_item_reach(spark, tables).collect()
+    assert len(estimated) == len(exact)
+    for r in estimated:
+        viewers, events = exact[r.item_id]
+        assert r.events == events and r.approx_viewers == pytest.approx(viewers, rel=0.04, abs=1)
 
 
 ODD_CASES = ["retention_by_episode", "item_stats", "viewer_cohorts", "cohort_survival", "play_ingestion",
