@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import TIER_LABELS, label_of, lenient_number, parse_decimal
+from ..session import checkpointed
+from .ordering import running_totals
 from .stats import box_stats, exact_quantiles, quantile_edges, rank_by_edges
 
 CHURN_FEATURES = ["total_playtime_value", "sessions", "unique_games",
@@ -155,6 +157,24 @@ def player_profile(tiered: DataFrame, churn: DataFrame, user_id: int) -> DataFra
     return stacked.orderBy("pos").select("user_id", "tier", "s.feature", "s.value")
 
 
+def player_vs_population(churn: DataFrame) -> DataFrame:
+    """Each player's five features beside the mean over all players, with the
+    share of players whose value is no larger.
+
+    Values are compared after rounding to 6 places. Players are counted per
+    distinct value first, so only distinct values are put in order.
+    """
+    features = churn.select("user_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in CHURN_FEATURES
+    ])).alias("s")).select("user_id", "s.*").withColumn("_value", F.round("value", TOTAL_DECIMALS))
+    counts = checkpointed(features.groupBy("feature", "_value").agg(F.count(F.lit(1)).alias("players")))
+    places = running_totals(counts, ["_value"], ["players"], ["feature"]).drop("players")
+    whole = features.groupBy("feature").agg(F.avg("value").alias("population_mean"), F.count(F.lit(1)).alias("_all"))
+    return (features.join(places, ["feature", "_value"]).join(F.broadcast(whole), "feature")  # five rows
+            .select("user_id", "feature", "value", "population_mean",
+                    (F.col("cum_players") / F.col("_all")).alias("percentile")))
+
+
 def top_games(records: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most frequent game names over every record, purchases included."""
     from .viewing import _ranked

@@ -7,7 +7,7 @@ which there are no more than the log has dates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .cohorts import cohort_survival
@@ -81,10 +81,19 @@ def play_cohort_survival(sessions: DataFrame) -> DataFrame:
     return cohort_survival(log).withColumnRenamed("active_users", "active_players")
 
 
+INACTIVITY_FEATURES = ["total_playtime_value", "sessions", "unique_games",
+                       "avg_session_length", "playtime_per_game", "idle_days"]
+
+
+def inactivity_cutoff(sessions: DataFrame, away_days: int = AWAY_DAYS) -> Column:
+    """The time ``away_days`` before the log's last session."""
+    return sessions.agg(F.max("started_at") - F.make_dt_interval(F.lit(away_days))).scalar()
+
+
 def inactivity_features(sessions: DataFrame, away_days: int = AWAY_DAYS) -> DataFrame:
-    """Per player: engagement up to a cutoff ``away_days`` before the log's last
-    session, and ``churned``, 1 when no session follows it."""
-    cutoff = sessions.agg(F.max("started_at") - F.make_dt_interval(F.lit(away_days))).scalar()
+    """Per player: engagement up to the cutoff, and ``churned``, 1 when no
+    session follows it."""
+    cutoff = inactivity_cutoff(sessions, away_days)
     before = F.col("started_at") <= cutoff
     named = F.col("game_name").isNotNull() & (F.col("game_name") != "")
     # per game first, so that the distinct count of a busy player is spread

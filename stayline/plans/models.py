@@ -20,9 +20,10 @@ from ..operators import features as X
 from ..operators import models as M
 from ..operators import play as P
 from ..operators import sampling as R
+from ..operators import sessions as D
 from ..session import checkpointed, ensure_checkpoint_dir, work_dir
 from ..sources.sinks import load_metrics, load_model, model_exists, path_exists, save_model, write_table
-from ..sources.tables import play_records, watch_events
+from ..sources.tables import game_sessions, play_records, watch_events
 from .catalog import write_catalog
 from .params import median_player
 
@@ -120,6 +121,21 @@ def continuation_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("event_id", "user_id", "item_id", "episode_number", "y_true", "y_proba", "y_pred")
 
 
+def next_episode_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers whose latest event of an item is at each episode, and how many of
+    them the saved model expects to go on to the next one.
+
+    Only the latest event of each viewer and item is scored; copies of that event
+    count once.
+    """
+    model = _continuation_model(spark, tables_dir)
+    order = F.struct("watch_start_time", "event_id", "user_prev_episodes")
+    latest = (_saved_dataset(spark, tables_dir).groupBy("user_id", "item_id")
+              .agg(F.max_by(F.struct(*X.FEATURES), order).alias("_latest")).select("user_id", "item_id", "_latest.*"))
+    return M.score(model, latest, None).groupBy("item_id", "episode_number").agg(
+        F.count(F.lit(1)).alias("viewers"), F.sum("y_proba").alias("expected_continuing"))
+
+
 def _validation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     _continuation_model(spark, tables_dir)
     split = spark.read.parquet(_cont_path(spark, tables_dir, "split"))
@@ -147,40 +163,54 @@ def continuation_feature_importance(spark: SparkSession, tables_dir: str) -> Dat
 
 # ----------------------------------------------------------------------- churn
 
-def churn_end_to_end(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Raw play log to a saved random-forest churn model and its validation metrics."""
-    ensure_checkpoint_dir(spark)
-    records = play_records(spark, tables_dir)
-    sessions_path = _play_path(spark, tables_dir, "sessions")
-    write_table(P.play_ingestion(records), sessions_path)
-    users = P.user_totals(spark.read.parquet(sessions_path))
-    churn_path = _play_path(spark, tables_dir, "churn_dataset")
-    write_table(P.churn_label(users).select("user_id", *P.CHURN_FEATURES, "churned"), churn_path)
-    churn = spark.read.parquet(churn_path).dropna(subset=["churned"])
-    split_path = _play_path(spark, tables_dir, "split")
-    write_table(R.stratified_split(churn, "churned", ["user_id"], 0.2, seed), split_path)
-    split = spark.read.parquet(split_path)
+def _fit_churn_model(players: DataFrame, features: list[str], folder: str, seed: int) -> DataFrame:
+    """Split the players, fit and save the forest below ``folder``, and return
+    its metrics on the players it was not fitted on."""
+    spark = players.sparkSession
+    write_table(R.stratified_split(players, "churned", ["user_id"], 0.2, seed), f"{folder}/split")
+    split = spark.read.parquet(f"{folder}/split")
     train = split.where(F.col("split") == "train").persist()
     valid = split.where(F.col("split") == "valid")
-    model = M.churn_pipeline(P.CHURN_FEATURES, "churned", seed).fit(train)
+    model = M.churn_pipeline(features, "churned", seed).fit(train)
     n_train = train.count()
     train.unpersist()
-    report = E.classification_report(M.score(model, valid, "churned"))
     pred = M.score(model, valid, "churned")
     auc = E.roc_auc(pred).select("roc_auc").scalar()
 
     def pick(label, col):
         return F.max(F.when(F.col("label") == label, F.col(col)))
-    metrics = report.agg(
-        F.max(F.when(F.col("label") == "accuracy", F.col("support"))).alias("n_valid"),
-        pick("accuracy", "f1").alias("accuracy"),
+    metrics = E.classification_report(pred).agg(
+        pick("accuracy", "support").alias("n_valid"), pick("accuracy", "f1").alias("accuracy"),
         pick("0", "precision").alias("precision_0"), pick("0", "recall").alias("recall_0"),
         pick("1", "precision").alias("precision_1"), pick("1", "recall").alias("recall_1"),
-    ).select(F.lit(n_train).cast("bigint").alias("n_train"), F.col("n_valid").cast("bigint"),
+    ).select(F.lit(n_train).cast("bigint").alias("n_train"), "n_valid",
              "accuracy", "precision_0", "recall_0", "precision_1", "recall_1", auc.alias("roc_auc"))
-    model_path = _play_path(spark, tables_dir, "model")
-    save_model(model, metrics, model_path)
-    return load_metrics(spark, model_path)
+    save_model(model, metrics, f"{folder}/model")
+    return load_metrics(spark, f"{folder}/model")
+
+
+def churn_end_to_end(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Raw play log to a saved random-forest churn model and its validation metrics."""
+    ensure_checkpoint_dir(spark)
+    records = play_records(spark, tables_dir)
+    sessions_path = _play_path(spark, tables_dir, "sessions")
+    write_table(P.play_ingestion(records), sessions_path)
+    users = P.user_totals(spark.read.parquet(sessions_path))
+    churn_path = _play_path(spark, tables_dir, "churn_dataset")
+    write_table(P.churn_label(users).select("user_id", *P.CHURN_FEATURES, "churned"), churn_path)
+    churn = spark.read.parquet(churn_path).dropna(subset=["churned"])
+    return _fit_churn_model(churn, P.CHURN_FEATURES, _play_path(spark, tables_dir), seed)
+
+
+def inactivity_churn_end_to_end(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Dated play sessions to a saved forest that tells which players stay away
+    for 30 days, and its metrics on players it was not fitted on."""
+    ensure_checkpoint_dir(spark)
+    sessions = D.known_sessions(game_sessions(spark, tables_dir))
+    folder = work_dir(spark, tables_dir, "inactivity")
+    write_table(D.inactivity_features(sessions), f"{folder}/players")
+    metrics = _fit_churn_model(spark.read.parquet(f"{folder}/players"), D.INACTIVITY_FEATURES, folder, seed)
+    return metrics.select(D.inactivity_cutoff(sessions).alias("cutoff"), "*")
 
 
 def _churn_model(spark: SparkSession, tables_dir: str):

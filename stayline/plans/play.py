@@ -50,6 +50,11 @@ def churn_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def player_vs_population(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every player's features against the population's mean and ranks."""
+    return P.player_vs_population(checkpointed(P.user_totals(P.play_ingestion(_records(spark, tables_dir)))))
+
+
 def import_play_log(spark: SparkSession, csv_path: str) -> DataFrame:
     """Read a headerless CSV play log, write its sound records to a clean table
     and the others with a reason to a quarantine table, and return both."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tables import PLAY_RECORDS_SCHEMA, SHOW_ENTRIES_SCHEMA
+from .tables import PLAY_RECORDS_SCHEMA, SHOW_ENTRIES_SCHEMA, WATCH_EVENTS_SCHEMA
 
 
 def read_play_log_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -21,6 +21,35 @@ def read_play_log_csv(spark: SparkSession, path: str) -> DataFrame:
     return records.withColumn("user_id", F.trim("user_id").try_cast("bigint"))
 
 
+#: How a value of each type is written: whole numbers as digits, times to the second or finer.
+TEXT_FORMS = {
+    T.LongType(): r"^[+-]?[0-9]+$",
+    T.DoubleType(): r"^([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$",
+    T.TimestampNTZType(): r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$",
+}
+
+
+def typed(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give columns of text the types of ``schema``.
+
+    Nulls stay null. A text that is no value of its column's type fails the job
+    with the column's name; it never becomes null or another value.
+    """
+    def value(field: T.StructField):
+        text = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            return text
+        read = F.when(text.rlike(TEXT_FORMS[field.dataType]), text.try_cast(field.dataType))
+        refused = F.raise_error(F.concat(F.lit(f"column {field.name} takes {field.dataType.simpleString()}, not "), text))
+        return F.when(text.isNull() | read.isNotNull(), read).otherwise(refused.cast(field.dataType)).alias(field.name)
+    return rows.select(*[value(f) for f in schema])
+
+
+def read_watch_log_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a viewing log whose columns were all delivered as text."""
+    return typed(spark.read.parquet(path), WATCH_EVENTS_SCHEMA)
+
+
 def read_catalog_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON catalog documents in the shape of ``show_entries``.
 

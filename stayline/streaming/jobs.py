@@ -3,6 +3,7 @@
 Each job reads its log as a stream (a folder receiving Parquet files, or
 one file), processes whatever has arrived in micro-batches, keeps its
 progress and state in a checkpoint folder and returns the current result.
+A batch costs what its own rows and keys cost, however long the log has grown.
 Rerunning a job resumes from the checkpoint: batches already committed are
 neither lost nor applied twice. Late events carry no watermark: every row
 counts whenever it arrives, as the batch jobs count it.
@@ -12,13 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators import play as P
+from ..operators import sessions as D
 from ..session import work_dir
-from ..sources.tables import PLAY_RECORDS_SCHEMA, WATCH_EVENTS_SCHEMA, table_path
-from .tables import (read_batches_before, read_latest, read_stream, read_version_before,
-                     run_until_drained, write_version)
+from ..sources.tables import GAME_SESSIONS_SCHEMA, PLAY_RECORDS_SCHEMA, WATCH_EVENTS_SCHEMA, table_path
+from .tables import newest_rows, read_stream, write_changes
 
 
 def _paths(spark, tables_dir, name, checkpoint, output):
@@ -26,112 +26,39 @@ def _paths(spark, tables_dir, name, checkpoint, output):
     return checkpoint or f"{base}/checkpoint", output or f"{base}/state"
 
 
-# ------------------------------------------------------------- retention
-
-EPISODE_STATE = T.StructType([
-    T.StructField("episode_number", T.LongType()),
-    T.StructField("events", T.LongType()),
-    T.StructField("continued", T.LongType()),
-])
-
-
 def streaming_retention_by_episode(spark: SparkSession, tables_dir: str, source: str | None = None,
                                    checkpoint: str | None = None, output: str | None = None,
                                    max_files: int | None = None) -> DataFrame:
-    """Per-episode continuation kept current as viewing events arrive.
-
-    A streaming aggregation keeps running counts per episode in the state
-    store; each batch's updated rows are upserted by ``episode_number`` into
-    a versioned result table.
-    """
+    """Per-episode continuation kept current as viewing events arrive."""
     checkpoint, output = _paths(spark, tables_dir, "retention_by_episode", checkpoint, output)
     stream = read_stream(spark, source or table_path(tables_dir, "watch_events"), WATCH_EVENTS_SCHEMA, max_files)
-    counts = (stream.where(F.col("episode_number").isNotNull())
-              .groupBy("episode_number")
-              .agg(F.count(F.lit(1)).alias("events"),
-                   F.sum("label_next_episode").cast("bigint").alias("continued")))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = read_version_before(spark, output, batch_id, EPISODE_STATE)
-        kept = previous.join(batch.select("episode_number"), "episode_number", "left_anti")
-        write_version(kept.unionByName(batch.select(*EPISODE_STATE.names)), output, batch_id)
-
-    run_until_drained(counts, upsert, checkpoint, output_mode="update")
-    state = read_latest(spark, output, EPISODE_STATE)
-    return state.select("episode_number", "events",
-                        (F.col("continued") / F.col("events")).alias("continuation_rate"))
-
-
-# ---------------------------------------------------------------- items
-
-ITEM_STATE = T.StructType([
-    T.StructField("item_id", T.LongType()),
-    T.StructField("item_num_watch_events", T.LongType()),
-    T.StructField("item_num_users", T.LongType()),
-    T.StructField("p_sum", T.DoubleType()),
-    T.StructField("p_count", T.LongType()),
-])
-PAIR_STATE = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("user_id", T.LongType())])
+    counts = (stream.where(F.col("episode_number").isNotNull()).groupBy("episode_number")
+              .agg(F.count(F.lit(1)).alias("events"), F.sum("label_next_episode").alias("continued")))
+    current = newest_rows(write_changes(counts, f"{output}/episodes", f"{checkpoint}/episodes"), "episode_number")
+    return current.select("episode_number", "events",
+                          (F.col("continued") / F.col("events")).alias("continuation_rate"))
 
 
 def streaming_item_stats(spark: SparkSession, tables_dir: str, source: str | None = None,
                          checkpoint: str | None = None, output: str | None = None,
                          max_files: int | None = None) -> DataFrame:
-    """Per-item events, exact distinct viewers and mean propensity, upserted
-    by ``item_id`` as events stream in.
+    """Per-item events, exact distinct viewers and mean propensity.
 
-    Exact distinct counts need the (item, viewer) pairs seen so far: each
-    batch stores the pairs it sees first under its batch id, and an item's
-    viewer count grows by its new pairs.
+    One query upserts the sums by ``item_id``. A second one lets each (item,
+    viewer) pair through once, the first time it is seen; an item's viewers are
+    its pairs. Both are keyed finely enough that a busy item fills no single task.
     """
     checkpoint, output = _paths(spark, tables_dir, "item_stats", checkpoint, output)
-    items_dir, pairs_dir = f"{output}/items", f"{output}/pairs"
     stream = read_stream(spark, source or table_path(tables_dir, "watch_events"), WATCH_EVENTS_SCHEMA, max_files)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches_before(spark, pairs_dir, batch_id, PAIR_STATE)
-        pairs = batch.where(F.col("user_id").isNotNull()).select("item_id", "user_id").distinct()
-        fresh = pairs.join(seen, ["item_id", "user_id"], "left_anti")
-        write_version(fresh, pairs_dir, batch_id)
-        fresh = spark.read.schema(PAIR_STATE).parquet(f"{pairs_dir}/batch_id={batch_id}")
-        new_users = fresh.groupBy("item_id").agg(F.count(F.lit(1)).alias("d_users"))
-        delta = batch.groupBy("item_id").agg(
-            F.count(F.lit(1)).alias("d_events"), F.sum("p_continue").alias("d_psum"),
-            F.count("p_continue").alias("d_pcount")).join(new_users, "item_id", "left")
-        previous = read_version_before(spark, items_dir, batch_id, ITEM_STATE)
-        merged = previous.join(delta, "item_id", "full").select(
-            "item_id",
-            (F.coalesce("item_num_watch_events", F.lit(0)) + F.coalesce("d_events", F.lit(0)))
-            .cast("bigint").alias("item_num_watch_events"),
-            (F.coalesce("item_num_users", F.lit(0)) + F.coalesce("d_users", F.lit(0)))
-            .cast("bigint").alias("item_num_users"),
-            (F.coalesce("p_sum", F.lit(0.0)) + F.coalesce("d_psum", F.lit(0.0))).alias("p_sum"),
-            (F.coalesce("p_count", F.lit(0)) + F.coalesce("d_pcount", F.lit(0))).cast("bigint").alias("p_count"))
-        write_version(merged, items_dir, batch_id)
-
-    run_until_drained(stream, upsert, checkpoint)
-    state = read_latest(spark, items_dir, ITEM_STATE)
-    return state.select("item_id", "item_num_watch_events", "item_num_users",
-                        F.when(F.col("p_count") > 0, F.col("p_sum") / F.col("p_count"))
-                        .alias("item_mean_p_continue"))
-
-
-# --------------------------------------------------------------- cohorts
-
-FIRST_STATE = T.StructType([T.StructField("user_id", T.LongType()),
-                            T.StructField("first_watch", T.TimestampNTZType())])
-TIME_STATE = T.StructType([T.StructField("user_id", T.LongType()),
-                           T.StructField("watch_start_time", T.TimestampNTZType())])
-DAY_STATE = T.StructType([T.StructField("user_id", T.LongType()),
-                          T.StructField("cohort_date", T.DateType()),
-                          T.StructField("days_since_first", T.LongType())])
-
-
-def _days(times: DataFrame, firsts: DataFrame) -> DataFrame:
-    return times.join(firsts, "user_id").select(
-        "user_id", F.to_date("first_watch").alias("cohort_date"),
-        F.timestamp_diff("DAY", F.col("first_watch"), F.col("watch_start_time")).cast("bigint")
-        .alias("days_since_first")).distinct()
+    sums = stream.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("item_num_watch_events"), F.avg("p_continue").alias("item_mean_p_continue"))
+    pairs = stream.where(F.col("user_id").isNotNull()).select("item_id", "user_id").dropDuplicates()
+    items = newest_rows(write_changes(sums, f"{output}/items", f"{checkpoint}/items"), "item_id")
+    viewers = (write_changes(pairs, f"{output}/pairs", f"{checkpoint}/pairs", "append")
+               .groupBy("item_id").agg(F.count(F.lit(1)).alias("item_num_users")))
+    return items.join(viewers, "item_id", "left").select(
+        "item_id", "item_num_watch_events", F.coalesce("item_num_users", F.lit(0)).alias("item_num_users"),
+        "item_mean_p_continue")
 
 
 def streaming_cohort_activity(spark: SparkSession, tables_dir: str, source: str | None = None,
@@ -139,73 +66,53 @@ def streaming_cohort_activity(spark: SparkSession, tables_dir: str, source: str
                               max_files: int | None = None) -> DataFrame:
     """Cohort activity kept current as events stream in.
 
-    Each viewer's first event time is state. A late event earlier than the
-    known first moves the viewer to another cohort; that viewer's activity
-    days are then recomputed from their stored event times, so the counts
-    always reflect the final assignment.
+    Each viewer's first event time is state, and every time at which a viewer
+    watched is kept once. Days are counted from the newest first time when the
+    result is read, so a late event that precedes a viewer's known first one
+    moves the viewer, with all earlier activity, to another cohort.
     """
     checkpoint, output = _paths(spark, tables_dir, "cohort_activity", checkpoint, output)
-    firsts_dir, times_dir, days_dir = f"{output}/firsts", f"{output}/times", f"{output}/days"
-    stream = read_stream(spark, source or table_path(tables_dir, "watch_events"), WATCH_EVENTS_SCHEMA, max_files)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        times = batch.where(F.col("user_id").isNotNull()).select("user_id", "watch_start_time").distinct()
-        write_version(times, times_dir, batch_id)
-        times = spark.read.schema(TIME_STATE).parquet(f"{times_dir}/batch_id={batch_id}")
-        old_firsts = read_version_before(spark, firsts_dir, batch_id, FIRST_STATE)
-        batch_firsts = times.groupBy("user_id").agg(F.min("watch_start_time").alias("batch_first"))
-        joined = batch_firsts.join(old_firsts, "user_id", "left")
-        moved = joined.where(F.col("first_watch").isNull() | (F.col("batch_first") < F.col("first_watch"))) \
-            .select("user_id", F.col("batch_first").alias("first_watch"))
-        stayed = joined.where(F.col("batch_first") >= F.col("first_watch")).select("user_id", "first_watch")
-        new_firsts = old_firsts.join(moved, "user_id", "left_anti").unionByName(moved)
-        write_version(new_firsts, firsts_dir, batch_id)
-        history = read_batches_before(spark, times_dir, batch_id, TIME_STATE).unionByName(times)
-        moved_days = _days(history.join(moved.select("user_id"), "user_id", "left_semi"), moved)
-        stayed_days = _days(times.join(stayed.select("user_id"), "user_id", "left_semi"), stayed)
-        old_days = read_version_before(spark, days_dir, batch_id, DAY_STATE)
-        new_days = (old_days.join(moved.select("user_id"), "user_id", "left_anti")
-                    .unionByName(moved_days).unionByName(stayed_days).distinct())
-        write_version(new_days, days_dir, batch_id)
-
-    run_until_drained(stream, upsert, checkpoint)
-    days = read_latest(spark, days_dir, DAY_STATE)
-    firsts = read_latest(spark, firsts_dir, FIRST_STATE)
-    active = days.groupBy("cohort_date", "days_since_first").agg(F.count(F.lit(1)).alias("active_users"))
-    sizes = firsts.groupBy(F.to_date("first_watch").alias("cohort_date")).agg(F.count(F.lit(1)).alias("cohort_size"))
-    return active.join(sizes, "cohort_date", "left").select(
+    stream = (read_stream(spark, source or table_path(tables_dir, "watch_events"), WATCH_EVENTS_SCHEMA, max_files)
+              .where(F.col("user_id").isNotNull()).select("user_id", "watch_start_time"))
+    starts = stream.groupBy("user_id").agg(F.min("watch_start_time").alias("first_watch"))
+    firsts = newest_rows(write_changes(starts, f"{output}/firsts", f"{checkpoint}/firsts"), "user_id")
+    times = write_changes(stream.dropDuplicates(), f"{output}/times", f"{checkpoint}/times", "append")
+    cohort = F.to_date("first_watch").alias("cohort_date")
+    day = F.timestamp_diff("DAY", F.col("first_watch"), F.col("watch_start_time")).alias("days_since_first")
+    active = (times.join(firsts, "user_id").select("user_id", cohort, day).distinct()
+              .groupBy("cohort_date", "days_since_first").agg(F.count(F.lit(1)).alias("active_users")))
+    sizes = firsts.groupBy(cohort).agg(F.count(F.lit(1)).alias("cohort_size"))
+    return active.join(sizes, "cohort_date").select(
         "cohort_date", "days_since_first", "active_users", "cohort_size",
         (F.col("active_users") / F.col("cohort_size")).alias("survival_rate"))
 
 
-# -------------------------------------------------------------- sessions
-
-SESSION_STATE = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("game_name", T.StringType()),
-    T.StructField("total_playtime_value", T.DoubleType()),
-    T.StructField("sessions", T.LongType()),
-])
-
-
 def streaming_play_sessions(spark: SparkSession, tables_dir: str, source: str | None = None,
                             checkpoint: str | None = None, output: str | None = None,
                             max_files: int | None = None) -> DataFrame:
-    """Ingest the play log as a stream and merge each batch's per
-    (player, game) totals and record counts into the sessions table."""
+    """Ingest the play log as a stream and upsert the totals and record counts
+    of each (player, game) into the sessions table."""
     checkpoint, output = _paths(spark, tables_dir, "play_sessions", checkpoint, output)
     stream = read_stream(spark, source or table_path(tables_dir, "play_records"), PLAY_RECORDS_SCHEMA, max_files)
+    changes = write_changes(P.play_ingestion(stream), f"{output}/sessions", f"{checkpoint}/sessions")
+    return newest_rows(changes, "user_id", "game_name")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        delta = P.play_ingestion(batch).select(
-            "user_id", "game_name", F.col("total_playtime_value").alias("d_total"), F.col("sessions").alias("d_n"))
-        previous = read_version_before(spark, output, batch_id, SESSION_STATE)
-        merged = previous.join(delta, ["user_id", "game_name"], "full").select(
-            "user_id", "game_name",
-            (F.coalesce("total_playtime_value", F.lit(0.0)) + F.coalesce("d_total", F.lit(0.0)))
-            .alias("total_playtime_value"),
-            (F.coalesce("sessions", F.lit(0)) + F.coalesce("d_n", F.lit(0))).cast("bigint").alias("sessions"))
-        write_version(merged, output, batch_id)
-
-    run_until_drained(stream, merge, checkpoint)
-    return read_latest(spark, output, SESSION_STATE)
+
+def streaming_player_status(spark: SparkSession, tables_dir: str, source: str | None = None,
+                            checkpoint: str | None = None, output: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
+    """Each player's first and last session, totals and latest game.
+
+    A session that is delivered again, however late, is recognized by its id and
+    changes nothing. Of sessions that start together the larger id is the latest.
+    """
+    checkpoint, output = _paths(spark, tables_dir, "player_status", checkpoint, output)
+    stream = read_stream(spark, source or table_path(tables_dir, "game_sessions"), GAME_SESSIONS_SCHEMA, max_files)
+    status = D.known_sessions(stream).groupBy("user_id").agg(
+        F.min("started_at").alias("first_session_at"), F.count(F.lit(1)).alias("sessions"),
+        F.sum("hours_played").alias("hours"),
+        F.max(F.struct("started_at", "session_id", "game_name")).alias("latest"))
+    current = newest_rows(write_changes(status, f"{output}/players", f"{checkpoint}/players"), "user_id")
+    return current.select(
+        "user_id", "first_session_at", F.col("latest.started_at").alias("last_session_at"), "sessions",
+        F.round("hours", P.TOTAL_DECIMALS).alias("total_playtime_value"), F.col("latest.game_name").alias("last_game"))

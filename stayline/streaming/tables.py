@@ -1,27 +1,30 @@
-"""Stream sources and idempotent, versioned tables for ``foreachBatch`` sinks.
+"""Stream sources, and tables that streaming queries keep current.
 
-A micro-batch can be replayed after a failure (the offsets were logged but
-the sink's commit was not). Every sink here therefore writes what a batch
-produced under that batch's id, overwriting any earlier attempt, and
-derives it only from the batch itself and from versions committed by
-earlier batches. A replay then rewrites the same rows.
-
-Versioned tables keep one folder per batch id (``batch_id=<n>``); the
-current table is the newest folder with a ``_SUCCESS`` marker.
+A query holds its keyed state on disk and, per micro-batch, writes only the rows
+that the batch changed, below that batch's number. The newest row of each key
+is the current one. A batch that is replayed after a failure finds the state as
+it was before, and overwrites what its first attempt wrote, so nothing is lost
+or counted twice. Over all batches a table gets no more rows than its source.
 """
 
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BATCH = "_batch"
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+#: State grows with the keys and lies on disk. There is a store for every shuffle
+#: partition; none reserves space before its first row.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -33,7 +36,8 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    fs, p = _fs(spark, path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         folder, name = os.path.split(path.rstrip("/"))
         pattern = f"{folder}/{name[:-1]}[{name[-1]}]"
@@ -41,62 +45,46 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     return reader.parquet(path)
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    fs, p = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def version_path(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir}/batch_id={batch_id}"
-
-
-def read_version_before(spark: SparkSession, table_dir: str, batch_id: int,
-                        schema: T.StructType) -> DataFrame:
-    """The newest committed version older than ``batch_id`` (empty if none)."""
-    older = [v for v in committed_versions(spark, table_dir) if v < batch_id]
-    if not older:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(table_dir, older[-1]))
-
-
-def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    versions = committed_versions(spark, table_dir)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(table_dir, versions[-1]))
-
-
-def write_version(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
-
-
-def read_batches_before(spark: SparkSession, table_dir: str, batch_id: int,
-                        schema: T.StructType) -> DataFrame:
-    """Union of the per-batch parts written by batches older than ``batch_id``."""
-    parts = [version_path(table_dir, v) for v in committed_versions(spark, table_dir) if v < batch_id]
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*parts)
-
-
-def run_until_drained(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything that has arrived, batch by batch, then stop.
-
-    Offsets and any operator state live in ``checkpoint``; a later run
-    resumes after the last committed batch.
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def write_changes(rows: DataFrame, table: str, checkpoint: str, output_mode: str = "update") -> DataFrame:
+    """Process everything that has arrived, then stop, and return all rows
+    written so far with the number of their batch in ``_batch``.
+
+    Mode ``update`` writes a key's new row whenever it changes, ``append`` writes
+    each row once. Offsets and state live in ``checkpoint``; a later run resumes
+    after the last committed batch.
     """
-    query = (stream.writeStream.outputMode(output_mode)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .foreachBatch(handler)
-             .start())
-    query.awaitTermination()
+    spark = rows.sparkSession
+
+    def write(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/{BATCH}={number}")
+
+    with _state_on_disk(spark):
+        (rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).foreachBatch(write).start().awaitTermination())
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    schema = T.StructType([*rows.schema.fields, T.StructField(BATCH, T.LongType())])
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)  # nothing has arrived yet
+    return spark.read.schema(schema).parquet(table)
+
+
+def newest_rows(changes: DataFrame, *keys: str) -> DataFrame:
+    """The current row of each key."""
+    values = [c for c in changes.columns if c not in (*keys, BATCH)]
+    return (changes.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_row"))
+            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]))

@@ -14,7 +14,8 @@ from stayline.operators.models import continuation_pipeline, score
 from stayline.operators.stats import describe_numeric
 from stayline.plans import dashboard, play, viewing
 from stayline.session import work_dir
-from stayline.sources.tables import read_table
+from stayline.sources.files import typed
+from stayline.sources.tables import WATCH_EVENTS_SCHEMA, read_table, watch_events
 
 
 def test_retention_matrix_keeps_every_title(spark, tables, scratch_dir):
@@ -81,3 +82,12 @@ def test_dashboard_serves_figures_and_frees_its_caches(spark, small_tables):
     assert {r.page for r in rows} == set(dashboard.PlayDashboard.PAGES)
     assert all(json.loads(r.figures) for r in rows)
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+@pytest.mark.parametrize("column, text", [("episode_number", "3.5"), ("user_id", "abc"), ("p_continue", "1d"),
+                                          ("watch_start_time", "2024-13-01 00:00:00")])
+def test_text_that_does_not_fit_its_type_fails(spark, small_tables, column, text):
+    log = watch_events(spark, small_tables)
+    as_text = log.select(*[F.col(c).cast("string").alias(c) for c in log.columns])
+    with pytest.raises(Exception, match=f"column {column} takes"):
+        typed(as_text.withColumn(column, F.lit(text)), WATCH_EVENTS_SCHEMA).collect()

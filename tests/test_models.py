@@ -8,6 +8,7 @@ from stayline.operators import evaluation as E
 from stayline.operators import features as X
 from stayline.operators import models as M
 from stayline.plans import models as PM
+from stayline.plans import sessions
 from stayline.sources.sinks import load_model, model_features, save_model
 
 
@@ -92,3 +93,17 @@ def test_continuation_pipeline_end_to_end(spark, small_tables):
     both = PM.compare_importances(spark, small_tables).collect()
     for ds in ("viewing", "play"):
         assert sum(r.importance for r in both if r.dataset == ds) == pytest.approx(1.0)
+
+
+def test_forecast_covers_every_viewer_of_every_item(spark, small_tables):
+    rows = PM.next_episode_forecast(spark, small_tables).collect()
+    pairs = PM.continuation_features(spark, small_tables).select("user_id", "item_id").distinct().count()
+    assert sum(r.viewers for r in rows) == pairs
+    assert all(0 <= r.expected_continuing <= r.viewers for r in rows)
+
+
+def test_inactivity_model_learns_who_stays_away(spark, tables):
+    row = PM.inactivity_churn_end_to_end(spark, tables).first()
+    players = sessions.inactivity_churn_features(spark, tables)
+    assert row.n_train + row.n_valid == players.count()
+    assert row.roc_auc >= 0.6 and 0 <= row.precision_1 <= 1 and row.cutoff is not None

@@ -6,9 +6,10 @@ import pytest
 
 from stayline.plans import catalog, compare, evaluation, models, play, sessions, viewing
 from stayline.plans.sql import available, reference_sql
+from stayline.streaming import jobs as streaming
 from tests.compare import assert_same_rows
 
-MODULES = [viewing, play, sessions, catalog, evaluation, models, compare]
+MODULES = [viewing, play, sessions, catalog, evaluation, models, compare, streaming]
 
 
 def job(name):
@@ -43,7 +44,7 @@ ODD_CASES = ["retention_by_episode", "item_stats", "viewer_cohorts", "cohort_sur
              "validate_watch_events", "item_score_weights", "catalog_envelope", "item_completion_funnel",
              "retention_by_tag", "title_consistency", "pick_lists", "cohort_survival_by_engagement",
              "depth_box_by_tier", "play_activity_windows", "player_spells", "play_cohort_survival",
-             "inactivity_churn_features"]
+             "inactivity_churn_features", "streaming_player_status", "player_vs_population"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

@@ -9,7 +9,7 @@ import pytest
 from stayline.operators import cohorts as C
 from stayline.operators import play as P
 from stayline.operators import viewing as V
-from stayline.sources.tables import PLAY_RECORDS_SCHEMA, WATCH_EVENTS_SCHEMA
+from stayline.sources.tables import GAME_SESSIONS_SCHEMA, PLAY_RECORDS_SCHEMA, WATCH_EVENTS_SCHEMA
 from stayline.streaming import jobs as J
 
 
@@ -45,8 +45,12 @@ def test_viewing_streams_resume_and_match_batch(spark, scratch_dir, job, batch):
     final = job(spark, scratch_dir, **kwargs)
     everything = spark.createDataFrame(FIRST + SECOND, WATCH_EVENTS_SCHEMA)
     assert as_set(final) == as_set(batch(everything))
+    # a batch that failed before its commit: part of its output exists and is written again
+    for query in os.listdir(kwargs["checkpoint"]):
+        for name in ("1", ".1.crc"):
+            os.remove(os.path.join(kwargs["checkpoint"], query, "commits", name))
     again = job(spark, scratch_dir, **kwargs)
-    assert as_set(again) == as_set(final)
+    assert as_set(again) == as_set(final) == as_set(job(spark, scratch_dir, **kwargs))
 
 
 def test_late_event_moves_viewer_to_earlier_cohort(spark, scratch_dir):
@@ -72,3 +76,25 @@ def test_play_sessions_stream_adds_up(spark, scratch_dir):
     final = J.streaming_play_sessions(spark, scratch_dir, **kwargs)
     batch = P.play_ingestion(spark.createDataFrame(rows1 + rows2, PLAY_RECORDS_SCHEMA))
     assert as_set(final) == as_set(batch)
+    # the second batch wrote only the keys it touched
+    written = spark.read.parquet(os.path.join(scratch_dir, "out", "sessions", "_batch=1"))
+    assert {(r.user_id, r.game_name) for r in written.collect()} == {(1, "Alpha"), (2, "Beta")}
+
+
+def test_player_status_ignores_order_and_repeats(spark, scratch_dir):
+    def session(s, user, game, day, hours):
+        start = dt.datetime(2024, 1, day)
+        return (s, user, game, start, hours, start)
+    batches = [[session(1, 1, "Alpha", 5, 2.0), session(2, 1, None, 9, None), session(3, None, "Beta", 1, 1.0)],
+               [session(1, 1, "Alpha", 5, 2.0), session(4, 1, "Beta", 9, 0.5), session(5, 2, "Beta", 3, float("nan"))],
+               [session(6, 1, "Gamma", 1, 1.0), session(4, 1, "Beta", 9, 0.5)]]
+    expected = [(1, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 9), 4, 3.5, "Beta"),
+                (2, dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 3), 1, 0.0, "Beta")]
+    for name, order in [("forth", batches), ("back", batches[::-1])]:
+        source = os.path.join(scratch_dir, name, "landing")
+        for i, rows in enumerate(order):
+            spark.createDataFrame(rows, GAME_SESSIONS_SCHEMA).coalesce(1).write.parquet(f"{source}/part={i}")
+            result = J.streaming_player_status(spark, scratch_dir, source=source + "/*",
+                                               checkpoint=os.path.join(scratch_dir, name, "ck"),
+                                               output=os.path.join(scratch_dir, name, "out"))
+        assert as_set(result) == expected
