@@ -3,7 +3,8 @@
 A SimHash of every window of a document is compared with the fingerprints of the
 items. Windows come in a few widths; an item is represented by windows of the
 largest width that fits into it and into half of it, so that a copy with an edit
-still has an untouched window. A multi-index over four 16-bit blocks guarantees
+still has an untouched window. A long item can stay similar through several edits;
+windows of twelve words, laid end to end, cover it besides. A multi-index over four 16-bit blocks guarantees
 that every fingerprint within a distance of three bits is found. The candidates
 are then verified: the words at the item's place must reach the wanted weighted
 Jaccard similarity of five-word shingles, each weighted by its length in letters.
@@ -31,6 +32,10 @@ SIMILARITY = 0.8
 ITEMS_AT_ONCE = 50_000
 _RADIUS = 3
 _BLOCKS = 4
+#: An edit costs up to five shingles, so a similar copy of an item this long keeps runs
+#: of more than two tiles without one.
+_LONG_ITEM = 80
+_TILE = 12
 _WORDS_AT_ONCE = 8_192
 _BITS = np.array([bin(i).count("1") for i in range(1 << 16)], dtype=np.uint8)
 
@@ -75,9 +80,13 @@ class ItemIndex:
                 size = len(item)
                 if size < SHINGLE:
                     continue
-                for width in {_width_below(size), _width_below(max(SHINGLE, size // 2))}:
+                places = {width: {0, (size - width) // 2, size - width}
+                          for width in (_width_below(size), _width_below(max(SHINGLE, size // 2)))}
+                if size >= _LONG_ITEM:
+                    places[_TILE] = range(0, size - _TILE + 1, _TILE)
+                for width, starts in places.items():
                     prints = window_fingerprints(item, [width])[width]
-                    for at in {0, (size - width) // 2, size - width}:
+                    for at in starts:
                         entries.setdefault(width, []).append((int(prints[at]), first + row, at))
         self.widths = sorted(entries)
         self.tables = {width: self._table(found) for width, found in entries.items()}

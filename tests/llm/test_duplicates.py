@@ -99,3 +99,17 @@ def test_leaks_are_found_where_they_stand(spark, docs_of, odd_texts):
     assert all((r.similarity == 1) == (r.n_words < 50) for r in found)
     assert without_items(docs, table).count() == docs.count() - len(placed)
     assert without_items(docs, table.filter("false")).count() == docs.count()
+
+
+def test_long_items_are_found_through_scattered_edits(spark, docs_of):
+    rng = random.Random(4)
+    items = [[f"{rng.choice(ENGLISH)}{rng.randrange(900)}" for _ in range(n)] for n in (100, 150, 250, 400) for _ in range(10)]
+    texts = []
+    for item in items:
+        words, edits = item[:], len(item) // 50
+        for k in range(edits):
+            words[(k + 1) * len(item) // (edits + 1)] = "edited"
+        texts.append(" ".join(["before", *words, "after"]))
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id bigint, text string")
+    found = find_items(docs_of(texts), table).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(i, i, 1) for i in range(len(items))}
