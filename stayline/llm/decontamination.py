@@ -6,8 +6,10 @@ largest width that fits into it and into half of it, so that a copy with an edit
 still has an untouched window. A long item can stay similar through several edits;
 windows of twelve words, laid end to end, cover it besides. A multi-index over four 16-bit blocks guarantees
 that every fingerprint within a distance of three bits is found. The candidates
-are then verified: the words at the item's place must reach the wanted weighted
+are then verified: a passage around the window must reach the wanted weighted
 Jaccard similarity of five-word shingles, each weighted by its length in letters.
+The passage may start and end anywhere, since inserted or deleted words make a copy
+longer or shorter than the item.
 
 Documents are scanned whole. Items of fewer than five words identify nothing and
 are not searched; neither are null items, and null texts hold none. Items with
@@ -18,14 +20,13 @@ for it, with the best match.
 from __future__ import annotations
 
 import math
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.llm.text_blocks import ALPHANUMERIC, text_blocks
+from stayline.llm.text_blocks import ALPHANUMERIC, mix, text_blocks
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -61,21 +62,30 @@ def window_fingerprints(hashes: np.ndarray, widths: list[int]) -> dict[int, np.n
     return out
 
 
+def _shingles(hashes: np.ndarray) -> np.ndarray:
+    """A hash of each run of ``SHINGLE`` words."""
+    size = max(0, len(hashes) - SHINGLE + 1)
+    out = np.zeros(size, dtype=np.uint64)
+    for k in range(SHINGLE):
+        out = mix(out + hashes[k:k + size])
+    return out
+
+
 class ItemIndex:
     """Fingerprints of benchmark items by window width and 16-bit block."""
 
     def __init__(self, items: pa.Table):
         self.ids = items["item_id"].to_pylist()
         self.words: list[np.ndarray] = []
-        self.letters: dict[int, int] = {}
-        entries: dict[int, list[tuple[int, int, int]]] = {}
+        letters: dict[int, int] = {}
+        entries: dict[int, list[tuple[int, int]]] = {}
         for first, block in text_blocks(items["text"].combine_chunks()):
             words = block.words(ALPHANUMERIC)
             hashes = words.hashes()
             for row in range(block.rows):
                 cut = slice(words.bounds[row], words.bounds[row + 1])
                 item = hashes[cut]
-                self.letters.update(zip(item.tolist(), (words.ends - words.starts)[cut].tolist()))
+                letters.update(zip(item.tolist(), (words.ends - words.starts)[cut].tolist()))
                 self.words.append(item)
                 size = len(item)
                 if size < SHINGLE:
@@ -87,34 +97,69 @@ class ItemIndex:
                 for width, starts in places.items():
                     prints = window_fingerprints(item, [width])[width]
                     for at in starts:
-                        entries.setdefault(width, []).append((int(prints[at]), first + row, at))
+                        entries.setdefault(width, []).append((int(prints[at]), first + row))
         self.widths = sorted(entries)
         self.tables = {width: self._table(found) for width, found in entries.items()}
-        self.shingles = [self.weighted(item, self.letters) for item in self.words]
+        self.known = np.array(sorted(letters), dtype=np.uint64)
+        self.letters = np.array([letters[word] for word in self.known.tolist()], dtype=np.int64)
+        self.shingles = [np.unique(_shingles(item), return_counts=True) for item in self.words]
+        self.totals = [int(self.weights(item).sum()) for item in self.words]
 
     @staticmethod
     def _table(found):
-        prints = np.array([p for p, _, _ in found], dtype=np.uint64)
+        prints = np.array([p for p, _ in found], dtype=np.uint64)
         parts = prints.view(np.uint16).reshape(-1, _BLOCKS)
         lists = []
         for k in range(_BLOCKS):
             order = np.argsort(parts[:, k], kind="stable")
             lists.append((order, np.searchsorted(parts[order, k], np.arange((1 << 16) + 1))))
-        return prints, np.array([i for _, i, _ in found]), np.array([a for _, _, a in found]), lists
-
-    @staticmethod
-    def weighted(words: np.ndarray, letters: dict[int, int]) -> Counter:
-        """Shingles and their weights; words unknown to every item weigh 6."""
-        out: Counter = Counter()
-        plain = words.tolist()
-        for i in range(len(plain) - SHINGLE + 1):
-            shingle = tuple(plain[i:i + SHINGLE])
-            out[shingle] += sum(letters.get(w, 6) for w in shingle)
-        return out
+        return prints, np.array([i for _, i in found]), lists
+
+    def weights(self, words: np.ndarray) -> np.ndarray:
+        """The letters of each shingle; words unknown to every item count as 6."""
+        at = np.searchsorted(self.known, words)
+        at[at == len(self.known)] = 0
+        letters = np.where(self.known[at] == words, self.letters[at], 6) if len(self.known) else np.full(len(words), 6)
+        sums = np.concatenate([[0], np.cumsum(letters)])
+        return sums[SHINGLE:] - sums[:-SHINGLE]
+
+    def best_passage(self, item: int, words: np.ndarray, similarity: float) -> tuple[float, int]:
+        """The highest similarity of a run of ``words`` to an item, and its first word.
+
+        The similarity is 0 if no run reaches ``similarity``.
+        """
+        (shingles, times), total = self.shingles[item], self.totals[item]
+        found, weights = _shingles(words), self.weights(words)
+        which = np.searchsorted(shingles, found)
+        which[which == len(shingles)] = 0
+        places = np.flatnonzero(shingles[which] == found)
+        # a repeated shingle counts as often as the item has it: the next occurrence
+        # counts only in passages that start after the first of these
+        order = places[np.argsort(which[places], kind="stable")]
+        earlier = np.arange(len(order)) - times[which[order]]
+        excess = (earlier >= 0) & (which[order[earlier]] == which[order])
+        after = np.full(len(found), len(found))
+        after[order] = np.where(excess, order[earlier], -1)
+
+        length = np.concatenate([[0], np.cumsum(weights)])
+        common = np.concatenate([[0], np.cumsum(np.where(after < len(found), weights, 0))])
+        # a similar passage weighs at most total / similarity and shares total * similarity
+        ends = np.searchsorted(length, length[places] + total / similarity + 1e-6, side="right") - 1
+        enough = common[ends] - common[places] >= total * similarity - 1e-6
+        best = (0.0, 0)
+        for start, end in zip(places[enough].tolist(), ends[enough].tolist()):
+            shared = np.cumsum(np.where(after[start:end] < start, weights[start:end], 0))
+            values = shared / (total + length[start + 1:end + 1] - length[start] - shared)
+            value = float(values.max())
+            if value >= similarity - 1e-9 and value > best[0]:
+                best = (value, start)
+            if value >= 1.0:
+                break
+        return best
 
     def near(self, width: int, prints: np.ndarray):
-        """``(window, item, offset)`` for all entries within the radius."""
-        known, items, offsets, lists = self.tables[width]
+        """``(window, item)`` for all entries within the radius."""
+        known, items, lists = self.tables[width]
         parts = prints.view(np.uint16).reshape(-1, _BLOCKS)
         for k, (order, edges) in enumerate(lists):
             low, high = edges[parts[:, k]], edges[parts[:, k].astype(np.int64) + 1]
@@ -127,7 +172,7 @@ class ItemIndex:
             entry = order[low[window] + within]
             apart = (prints[window] ^ known[entry]).view(np.uint16).reshape(-1, _BLOCKS)
             close = _BITS[apart].sum(axis=1) <= _RADIUS
-            yield window[close], items[entry[close]], offsets[entry[close]]
+            yield window[close], items[entry[close]]
 
     def search(self, hashes: np.ndarray, bounds: np.ndarray, similarity: float) -> dict:
         """Best ``(similarity, first word)`` by text and item."""
@@ -137,22 +182,27 @@ class ItemIndex:
             part = hashes[start:start + _WORDS_AT_ONCE + longest - 1]
             for width, prints in window_fingerprints(part, self.widths).items():
                 prints = prints[:_WORDS_AT_ONCE]
-                for window, item, offset in self.near(width, prints):
+                for window, item in self.near(width, prints):
                     row = np.searchsorted(bounds, window + start, side="right") - 1
                     whole = window + start + width <= bounds[row + 1]  # not across two texts
                     candidates.update(zip(row[whole].tolist(), item[whole].tolist(),
-                                          (window + start - offset)[whole].tolist()))
-        best: dict[tuple[int, int], tuple[float, int]] = {}
+                                          (window + start)[whole].tolist()))
+        around: dict[tuple[int, int], list[list[int]]] = {}
         for row, item, at in sorted(candidates):
-            if best.get((row, item), (0.0,))[0] >= 1.0:
-                continue
-            at = max(at, int(bounds[row]))
-            theirs = self.shingles[item]
-            ours = self.weighted(hashes[at:min(at + len(self.words[item]), bounds[row + 1])], self.letters)
-            shared = sum((theirs & ours).values())
-            value = shared / (sum(theirs.values()) + sum(ours.values()) - shared)
-            if value >= similarity - 1e-9 and value > best.get((row, item), (0.0,))[0]:
-                best[row, item] = (value, at - int(bounds[row]))
+            # no shingle weighs less than its number of words
+            reach = int(self.totals[item] / similarity / SHINGLE) + longest
+            low, high = max(at - reach, int(bounds[row])), min(at + reach, int(bounds[row + 1]))
+            places = around.setdefault((row, item), [])
+            if places and low <= places[-1][1]:
+                places[-1][1] = high
+            else:
+                places.append([low, high])
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        for (row, item), places in around.items():
+            for low, high in places:
+                value, at = self.best_passage(item, hashes[low:high], similarity)
+                if value > best.get((row, item), (0.0,))[0]:
+                    best[row, item] = (value, low + at - int(bounds[row]))
         return best
 
 

@@ -113,3 +113,17 @@ def test_long_items_are_found_through_scattered_edits(spark, docs_of):
     table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id bigint, text string")
     found = find_items(docs_of(texts), table).collect()
     assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(i, i, 1) for i in range(len(items))}
+
+
+def test_leaks_with_inserted_or_deleted_words_are_measured_whole(spark, docs_of):
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    items = [[word() for _ in range(n)] for n in (46, 60, 60)]
+    copies = [items[0][:23] + [word()] + items[0][23:], items[1][:30] + [word() for _ in range(3)] + items[1][30:],
+              items[2][:30] + items[2][33:]]
+    texts = [" ".join([word() for _ in range(20)] + copy + [word() for _ in range(20)]) for copy in copies]
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id bigint, text string")
+    found = find_items(docs_of(texts), table).collect()
+    # shared shingles by all shingles of the copy and the item
+    assert {(r.doc_id, r.item_id, r.first_word, round(r.similarity, 9)) for r in found} == {
+        (i, i, 20, round(value, 9)) for i, value in enumerate([38 / 47, 52 / 63, 49 / 60])}
