@@ -1,10 +1,9 @@
 """Find benchmark items inside documents.
 
-A SimHash of every window of a document is compared with the fingerprints of the
-items. Windows come in a few widths; an item is represented by windows of the
-largest width that fits into it and into half of it, so that a copy with an edit
-still has an untouched window. A long item can stay similar through several edits;
-windows of twelve words, laid end to end, cover it besides. A multi-index over four 16-bit blocks guarantees
+A SimHash of every five-word window of a document is compared with the fingerprints
+of the items. An item is represented by its heaviest windows, which together weigh
+more than a similar copy may lack; wherever a copy was edited, it thus keeps one of
+them. A multi-index over four 16-bit blocks guarantees
 that every fingerprint within a distance of three bits is found. The candidates
 are then verified: a passage around the window must reach the wanted weighted
 Jaccard similarity of five-word shingles, each weighted by its length in letters.
@@ -33,33 +32,20 @@ SIMILARITY = 0.8
 ITEMS_AT_ONCE = 50_000
 _RADIUS = 3
 _BLOCKS = 4
-#: An edit costs up to five shingles, so a similar copy of an item this long keeps runs
-#: of more than two tiles without one.
-_LONG_ITEM = 80
-_TILE = 12
 _WORDS_AT_ONCE = 8_192
 _BITS = np.array([bin(i).count("1") for i in range(1 << 16)], dtype=np.uint8)
 
 
-def _width_below(words: int) -> int:
-    """The largest window width, of 5, 8, 12, 18, 27, ..., up to ``words``."""
-    width = SHINGLE
-    while width * 3 // 2 + width % 2 <= words:
-        width = width * 3 // 2 + width % 2
-    return width
-
-
-def window_fingerprints(hashes: np.ndarray, widths: list[int]) -> dict[int, np.ndarray]:
-    """SimHash of each run of ``width`` words, for every width."""
+def window_fingerprints(hashes: np.ndarray) -> np.ndarray:
+    """SimHash of each run of ``SHINGLE`` words."""
+    if len(hashes) < SHINGLE:
+        return np.zeros(0, dtype=np.uint64)
     bits = np.unpackbits(hashes.astype("<u8").view(np.uint8)).reshape(-1, 64)
-    sums = np.zeros((len(hashes) + 1, 64), dtype=np.uint16)
-    np.cumsum(bits, axis=0, dtype=np.uint16, out=sums[1:])  # differences stay right when it wraps
-    out = {}
-    for width in widths:
-        if len(hashes) >= width:
-            ones = sums[width:] - sums[:-width]
-            out[width] = np.packbits(ones > width // 2, axis=1).view(np.uint64).ravel()
-    return out
+    size = len(hashes) - SHINGLE + 1
+    ones = bits[:size].copy()
+    for k in range(1, SHINGLE):
+        ones += bits[k:k + size]
+    return np.packbits(ones > SHINGLE // 2, axis=1).view(np.uint64).ravel()
 
 
 def _shingles(hashes: np.ndarray) -> np.ndarray:
@@ -72,48 +58,38 @@ def _shingles(hashes: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """Fingerprints of benchmark items by window width and 16-bit block."""
+    """Fingerprints of benchmark items by 16-bit block, for one ``similarity``."""
 
-    def __init__(self, items: pa.Table):
+    def __init__(self, items: pa.Table, similarity: float = SIMILARITY):
         self.ids = items["item_id"].to_pylist()
+        self.similarity = similarity
         self.words: list[np.ndarray] = []
         letters: dict[int, int] = {}
-        entries: dict[int, list[tuple[int, int]]] = {}
-        for first, block in text_blocks(items["text"].combine_chunks()):
+        for _, block in text_blocks(items["text"].combine_chunks()):
             words = block.words(ALPHANUMERIC)
             hashes = words.hashes()
-            for row in range(block.rows):
-                cut = slice(words.bounds[row], words.bounds[row + 1])
-                item = hashes[cut]
-                letters.update(zip(item.tolist(), (words.ends - words.starts)[cut].tolist()))
-                self.words.append(item)
-                size = len(item)
-                if size < SHINGLE:
-                    continue
-                places = {width: {0, (size - width) // 2, size - width}
-                          for width in (_width_below(size), _width_below(max(SHINGLE, size // 2)))}
-                if size >= _LONG_ITEM:
-                    places[_TILE] = range(0, size - _TILE + 1, _TILE)
-                for width, starts in places.items():
-                    prints = window_fingerprints(item, [width])[width]
-                    for at in starts:
-                        entries.setdefault(width, []).append((int(prints[at]), first + row))
-        self.widths = sorted(entries)
-        self.tables = {width: self._table(found) for width, found in entries.items()}
+            letters.update(zip(hashes.tolist(), (words.ends - words.starts).tolist()))
+            self.words += [hashes[a:b] for a, b in zip(words.bounds, words.bounds[1:])]
         self.known = np.array(sorted(letters), dtype=np.uint64)
         self.letters = np.array([letters[word] for word in self.known.tolist()], dtype=np.int64)
-        self.shingles = [np.unique(_shingles(item), return_counts=True) for item in self.words]
-        self.totals = [int(self.weights(item).sum()) for item in self.words]
-
-    @staticmethod
-    def _table(found):
-        prints = np.array([p for p, _ in found], dtype=np.uint64)
-        parts = prints.view(np.uint16).reshape(-1, _BLOCKS)
-        lists = []
+        self.shingles, self.totals = [], []
+        prints, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for number, item in enumerate(self.words):
+            shingles, first, times = np.unique(_shingles(item), return_index=True, return_counts=True)
+            weights = self.weights(item)[first] * times
+            self.shingles.append((shingles, times))
+            self.totals.append(int(weights.sum()))
+            heaviest = np.argsort(-weights, kind="stable")
+            lacking = (1 - similarity) * self.totals[-1] + 1e-6
+            enough = np.searchsorted(np.cumsum(weights[heaviest]), lacking, side="right") + 1
+            prints.append(window_fingerprints(item)[first[heaviest[:enough]]])
+            owners.append(np.full(len(prints[-1]), number))
+        self.prints, self.owners = np.concatenate(prints), np.concatenate(owners)
+        parts = self.prints.view(np.uint16).reshape(-1, _BLOCKS)
+        self.blocks = []
         for k in range(_BLOCKS):
             order = np.argsort(parts[:, k], kind="stable")
-            lists.append((order, np.searchsorted(parts[order, k], np.arange((1 << 16) + 1))))
-        return prints, np.array([i for _, i in found]), lists
+            self.blocks.append((order, np.searchsorted(parts[order, k], np.arange((1 << 16) + 1))))
 
     def weights(self, words: np.ndarray) -> np.ndarray:
         """The letters of each shingle; words unknown to every item count as 6."""
@@ -123,11 +99,12 @@ class ItemIndex:
         sums = np.concatenate([[0], np.cumsum(letters)])
         return sums[SHINGLE:] - sums[:-SHINGLE]
 
-    def best_passage(self, item: int, words: np.ndarray, similarity: float) -> tuple[float, int]:
+    def best_passage(self, item: int, words: np.ndarray) -> tuple[float, int]:
         """The highest similarity of a run of ``words`` to an item, and its first word.
 
-        The similarity is 0 if no run reaches ``similarity``.
+        The similarity is 0 if no run reaches the wanted one.
         """
+        similarity = self.similarity
         (shingles, times), total = self.shingles[item], self.totals[item]
         found, weights = _shingles(words), self.weights(words)
         which = np.searchsorted(shingles, found)
@@ -157,11 +134,10 @@ class ItemIndex:
                 break
         return best
 
-    def near(self, width: int, prints: np.ndarray):
+    def near(self, prints: np.ndarray):
         """``(window, item)`` for all entries within the radius."""
-        known, items, lists = self.tables[width]
         parts = prints.view(np.uint16).reshape(-1, _BLOCKS)
-        for k, (order, edges) in enumerate(lists):
+        for k, (order, edges) in enumerate(self.blocks):
             low, high = edges[parts[:, k]], edges[parts[:, k].astype(np.int64) + 1]
             at = np.flatnonzero(high > low)
             if not len(at):
@@ -170,27 +146,23 @@ class ItemIndex:
             window = np.repeat(at, count)
             within = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
             entry = order[low[window] + within]
-            apart = (prints[window] ^ known[entry]).view(np.uint16).reshape(-1, _BLOCKS)
+            apart = (prints[window] ^ self.prints[entry]).view(np.uint16).reshape(-1, _BLOCKS)
             close = _BITS[apart].sum(axis=1) <= _RADIUS
-            yield window[close], items[entry[close]]
+            yield window[close], self.owners[entry[close]]
 
-    def search(self, hashes: np.ndarray, bounds: np.ndarray, similarity: float) -> dict:
+    def search(self, hashes: np.ndarray, bounds: np.ndarray) -> dict:
         """Best ``(similarity, first word)`` by text and item."""
         candidates = set()
-        longest = max(self.widths, default=1)
         for start in range(0, len(hashes), _WORDS_AT_ONCE):
-            part = hashes[start:start + _WORDS_AT_ONCE + longest - 1]
-            for width, prints in window_fingerprints(part, self.widths).items():
-                prints = prints[:_WORDS_AT_ONCE]
-                for window, item in self.near(width, prints):
-                    row = np.searchsorted(bounds, window + start, side="right") - 1
-                    whole = window + start + width <= bounds[row + 1]  # not across two texts
-                    candidates.update(zip(row[whole].tolist(), item[whole].tolist(),
-                                          (window + start)[whole].tolist()))
+            prints = window_fingerprints(hashes[start:start + _WORDS_AT_ONCE + SHINGLE - 1])
+            for window, item in self.near(prints):
+                row = np.searchsorted(bounds, window + start, side="right") - 1
+                whole = window + start + SHINGLE <= bounds[row + 1]  # not across two texts
+                candidates.update(zip(row[whole].tolist(), item[whole].tolist(), (window + start)[whole].tolist()))
         around: dict[tuple[int, int], list[list[int]]] = {}
         for row, item, at in sorted(candidates):
             # no shingle weighs less than its number of words
-            reach = int(self.totals[item] / similarity / SHINGLE) + longest
+            reach = int(self.totals[item] / self.similarity / SHINGLE) + SHINGLE
             low, high = max(at - reach, int(bounds[row])), min(at + reach, int(bounds[row + 1]))
             places = around.setdefault((row, item), [])
             if places and low <= places[-1][1]:
@@ -200,7 +172,7 @@ class ItemIndex:
         best: dict[tuple[int, int], tuple[float, int]] = {}
         for (row, item), places in around.items():
             for low, high in places:
-                value, at = self.best_passage(item, hashes[low:high], similarity)
+                value, at = self.best_passage(item, hashes[low:high])
                 if value > best.get((row, item), (0.0,))[0]:
                     best[row, item] = (value, low + at - int(bounds[row]))
         return best
@@ -218,13 +190,13 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
     found = None
     for number in range(blocks):
         index = ItemIndex(items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-                          .orderBy("item_id", "text").toArrow())
+                          .orderBy("item_id", "text").toArrow(), similarity)
 
         def search(batches, index=index):
             for batch in batches:
                 for first, block in text_blocks(batch.column("text")):
                     words = block.words(ALPHANUMERIC)
-                    best = index.search(words.hashes(), words.bounds, similarity)
+                    best = index.search(words.hashes(), words.bounds)
                     rows = [row for row, _ in best]
                     yield pa.RecordBatch.from_pydict({
                         "doc_id": batch.column("doc_id").take(pa.array([first + r for r in rows], pa.int64())),

@@ -127,3 +127,14 @@ def test_leaks_with_inserted_or_deleted_words_are_measured_whole(spark, docs_of)
     # shared shingles by all shingles of the copy and the item
     assert {(r.doc_id, r.item_id, r.first_word, round(r.similarity, 9)) for r in found} == {
         (i, i, 20, round(value, 9)) for i, value in enumerate([38 / 47, 52 / 63, 49 / 60])}
+
+
+def test_short_items_are_found_wherever_they_were_edited(spark, docs_of):
+    rng = random.Random(13)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    edits = {59: (0, 36), 70: (0, 35, 69), 79: (0, 39, 78)}  # each leaves a similarity above 0.8
+    items = [[word() for _ in range(n)] for n in edits for _ in range(60)]
+    copies = [[word() if k in edits[len(item)] else w for k, w in enumerate(item)] for item in items]
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id bigint, text string")
+    found = find_items(docs_of([" ".join(copy) for copy in copies]), table).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(len(items))}
