@@ -29,7 +29,7 @@ class Rule:
     phrase: bool = False
 
     def compiled(self) -> re.Pattern:
-        body = self.pattern.encode().replace(b" ", b"[^" + WORD + b"]+")
+        body = self.pattern.encode().replace(b" ", b"(?:[^" + WORD + b"]+)")
         return re.compile(b"(?<![" + WORD + b"])(?:" + body + b")(?![" + WORD + b"])")
 
 
@@ -121,11 +121,11 @@ NOTICES = (
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution", 4, 1.0),
     ("isc", "permission to use copy modify and or distribute this software for any purpose", "distribute", 4, 1.0),
     ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered", 4, 1.0),
-    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors", "in no event", 4, 0.9),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors", "event", 4, 0.9),
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license", "redistribute", 4, 1.0),
     ("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license", "redistribute", 4, 1.0),
     ("bsl-1", "permission is hereby granted free of charge to any person or organization obtaining a copy", "hereby", 4, 1.0),
-    ("public-domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain", "public domain", 2, 0.8),
+    ("public-domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain", "domain", 2, 0.8),
     ("all-rights-reserved", "all rights reserved", "reserved", 0, 0.6),
     ("all-rights-reserved", "tous droits réservés", "droits", 0, 0.6),
     ("all-rights-reserved", "alle rechte vorbehalten", "vorbehalten", 0, 0.6),

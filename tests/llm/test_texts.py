@@ -46,6 +46,30 @@ def test_outer_and_stronger_notices_win(docs_of):
     assert len(standard_rules()) > 250 and all(rule.compiled() for rule in standard_rules())
 
 
+def _wordings(pattern):
+    """Texts that a pattern matches: each alternative, with and without optional groups."""
+    pattern = re.sub(r"\.\{0,40\}", "x", pattern.replace(" ?", "(?: )?"))
+    pattern = re.sub(r"\[(.)[^]]*\][+?]?", r"\1", pattern)
+    if group := re.search(r"\(\?:([^()]*)\)(\??)", pattern):
+        options = group[1].split("|") + [""] * bool(group[2])
+        return [text for option in options
+                for text in _wordings(pattern[:group.start()] + option + pattern[group.end():])]
+    return pattern.split("|")
+
+
+def test_every_rule_finds_wrapped_notices(docs_of):
+    rules = standard_rules()
+    for rule in rules:
+        pattern = rule.compiled()
+        missed = [text for text in ("\n".join(text.split()) for text in _wordings(rule.pattern))
+                  if rule.keyword not in text or not pattern.search(text.encode())]
+        assert not missed, (rule.label, rule.keyword, missed[:3])
+    texts = ["Released into the public\n# domain by its author", "placed in the public-domain",
+             "This software is provided 'as-is', without any express or implied warranty. In no\n  event will the authors"]
+    rows = scan_licenses(docs_of(texts), rules).orderBy("doc_id").collect()
+    assert [[f.label for f in r.findings] for r in rows] == [["public-domain"], ["public-domain"], ["zlib"]]
+
+
 def test_class_model_counts_and_normalises(docs_of, odd_texts):
     rng = random.Random(5)
     texts = [" ".join(rng.choices((ENGLISH, GERMAN)[i % 2], k=40)) for i in range(80)] + odd_texts
