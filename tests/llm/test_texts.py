@@ -7,15 +7,18 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from stayline.llm import class_lm
 from stayline.llm.bpe import encode_and_decode
 from stayline.llm.chat_format import expand_replies, read_loss, read_turns
 from stayline.llm.class_lm import exchange_classes, fit_class_model, score_texts
 from stayline.llm.license_rules import Rule, standard_rules
 from stayline.llm.license_scan import scan_licenses
 from stayline.llm.queries import LICENSE_PHRASES, TOKENIZER
+from stayline.llm.text_blocks import NOT_SPACE, text_blocks
 from tests.llm.conftest import ENGLISH, GERMAN
 
 
@@ -92,6 +95,24 @@ def test_class_model_counts_and_normalises(docs_of, odd_texts):
     assert score_texts(docs, empty).filter("n_known = 0 AND train_tokens = 0").count() == len(texts)
 
 
+def test_rare_words_join_the_class_of_their_neighbours(docs_of, monkeypatch):
+    """Endings say nothing here; only the word before tells nouns from verbs."""
+    monkeypatch.setattr(class_lm, "UNIT_SHARE", 0.02)
+    rng = random.Random(8)
+    made_up = rng.sample([a + b + c + d for a in "bdfg" for b in "aeiou" for c in "xyz" for d in "xyz"], 100)
+    nouns, verbs = made_up[:50], made_up[50:]
+    pick = lambda usual, rare: usual if rng.random() < 0.5 else rng.choice(rare)
+    texts = [" ".join(f"the {pick('dog', nouns)} did {pick('run', verbs)}" for _ in range(20)) for _ in range(250)]
+    docs = docs_of(texts)
+    for share in (2.0 ** -20, 0.02):  # rare words looked up in the scan, and joined
+        monkeypatch.setattr(class_lm, "HEAD_SHARE", share)
+        model = fit_class_model(docs, classes=6)
+        found = {r["word"]: r["class"] for r in model.counts.collect()}
+        class_of = lambda word: found[int(next(text_blocks(pa.array([word])))[1].words(NOT_SPACE).hashes().view(np.int64)[0])]
+        assert {class_of(w) for w in nouns} == {class_of("dog")} != {class_of("run")} == {class_of(w) for w in verbs}
+        assert all(r.unigram_score < r.score < 0 for r in score_texts(docs, model).collect())
+
+
 def test_exchange_separates_alternating_words():
     follows = np.zeros((5, 5))
     follows[:2, 2:4] = follows[2:4, :2] = 50  # units 0 and 1 alternate with 2 and 3
