@@ -57,6 +57,12 @@ def _shingles(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
+def _weights(letters: np.ndarray) -> np.ndarray:
+    """The length of each run of ``SHINGLE`` words, without what separates them."""
+    sums = np.concatenate([[0], np.cumsum(letters)])
+    return sums[SHINGLE:] - sums[:-SHINGLE]
+
+
 class ItemIndex:
     """Fingerprints of benchmark items by 16-bit block, for one ``similarity``."""
 
@@ -64,24 +70,22 @@ class ItemIndex:
         self.ids = items["item_id"].to_pylist()
         self.similarity = similarity
         self.words: list[np.ndarray] = []
-        letters: dict[int, int] = {}
+        weights: list[np.ndarray] = []
         for _, block in text_blocks(items["text"].combine_chunks()):
             words = block.words(ALPHANUMERIC)
-            hashes = words.hashes()
-            letters.update(zip(hashes.tolist(), (words.ends - words.starts).tolist()))
+            hashes, letters = words.hashes(), words.ends - words.starts
             self.words += [hashes[a:b] for a, b in zip(words.bounds, words.bounds[1:])]
-        self.known = np.array(sorted(letters), dtype=np.uint64)
-        self.letters = np.array([letters[word] for word in self.known.tolist()], dtype=np.int64)
+            weights += [_weights(letters[a:b]) for a, b in zip(words.bounds, words.bounds[1:])]
         self.shingles, self.totals = [], []
         prints, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for number, item in enumerate(self.words):
             shingles, first, times = np.unique(_shingles(item), return_index=True, return_counts=True)
-            weights = self.weights(item)[first] * times
+            heavy = weights[number][first] * times
             self.shingles.append((shingles, times))
-            self.totals.append(int(weights.sum()))
-            heaviest = np.argsort(-weights, kind="stable")
+            self.totals.append(int(heavy.sum()))
+            heaviest = np.argsort(-heavy, kind="stable")
             lacking = (1 - similarity) * self.totals[-1] + 1e-6
-            enough = np.searchsorted(np.cumsum(weights[heaviest]), lacking, side="right") + 1
+            enough = np.searchsorted(np.cumsum(heavy[heaviest]), lacking, side="right") + 1
             prints.append(window_fingerprints(item)[first[heaviest[:enough]]])
             owners.append(np.full(len(prints[-1]), number))
         self.prints, self.owners = np.concatenate(prints), np.concatenate(owners)
@@ -91,22 +95,14 @@ class ItemIndex:
             order = np.argsort(parts[:, k], kind="stable")
             self.blocks.append((order, np.searchsorted(parts[order, k], np.arange((1 << 16) + 1))))
 
-    def weights(self, words: np.ndarray) -> np.ndarray:
-        """The letters of each shingle; words unknown to every item count as 6."""
-        at = np.searchsorted(self.known, words)
-        at[at == len(self.known)] = 0
-        letters = np.where(self.known[at] == words, self.letters[at], 6) if len(self.known) else np.full(len(words), 6)
-        sums = np.concatenate([[0], np.cumsum(letters)])
-        return sums[SHINGLE:] - sums[:-SHINGLE]
-
-    def best_passage(self, item: int, words: np.ndarray) -> tuple[float, int]:
+    def best_passage(self, item: int, words: np.ndarray, letters: np.ndarray) -> tuple[float, int]:
         """The highest similarity of a run of ``words`` to an item, and its first word.
 
         The similarity is 0 if no run reaches the wanted one.
         """
         similarity = self.similarity
         (shingles, times), total = self.shingles[item], self.totals[item]
-        found, weights = _shingles(words), self.weights(words)
+        found, weights = _shingles(words), _weights(letters)
         which = np.searchsorted(shingles, found)
         which[which == len(shingles)] = 0
         places = np.flatnonzero(shingles[which] == found)
@@ -114,9 +110,10 @@ class ItemIndex:
         # counts only in passages that start after the first of these
         order = places[np.argsort(which[places], kind="stable")]
         earlier = np.arange(len(order)) - times[which[order]]
-        excess = (earlier >= 0) & (which[order[earlier]] == which[order])
+        before = order[np.maximum(earlier, 0)]
+        excess = (earlier >= 0) & (which[before] == which[order])
         after = np.full(len(found), len(found))
-        after[order] = np.where(excess, order[earlier], -1)
+        after[order] = np.where(excess, before, -1)
 
         length = np.concatenate([[0], np.cumsum(weights)])
         common = np.concatenate([[0], np.cumsum(np.where(after < len(found), weights, 0))])
@@ -150,7 +147,7 @@ class ItemIndex:
             close = _BITS[apart].sum(axis=1) <= _RADIUS
             yield window[close], self.owners[entry[close]]
 
-    def search(self, hashes: np.ndarray, bounds: np.ndarray) -> dict:
+    def search(self, hashes: np.ndarray, letters: np.ndarray, bounds: np.ndarray) -> dict:
         """Best ``(similarity, first word)`` by text and item."""
         candidates = set()
         for start in range(0, len(hashes), _WORDS_AT_ONCE):
@@ -172,7 +169,7 @@ class ItemIndex:
         best: dict[tuple[int, int], tuple[float, int]] = {}
         for (row, item), places in around.items():
             for low, high in places:
-                value, at = self.best_passage(item, hashes[low:high])
+                value, at = self.best_passage(item, hashes[low:high], letters[low:high])
                 if value > best.get((row, item), (0.0,))[0]:
                     best[row, item] = (value, low + at - int(bounds[row]))
         return best
@@ -196,7 +193,7 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
             for batch in batches:
                 for first, block in text_blocks(batch.column("text")):
                     words = block.words(ALPHANUMERIC)
-                    best = index.search(words.hashes(), words.bounds)
+                    best = index.search(words.hashes(), words.ends - words.starts, words.bounds)
                     rows = [row for row, _ in best]
                     yield pa.RecordBatch.from_pydict({
                         "doc_id": batch.column("doc_id").take(pa.array([first + r for r in rows], pa.int64())),

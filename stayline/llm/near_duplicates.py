@@ -220,8 +220,9 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
               .select(F.col("root").alias("cluster"), F.col("node").alias("shingles"),
                       F.least("own", other).alias("left"), F.greatest("own", other).alias("right"),
                       (F.col("own") > other).alias("side")))
-    wanted = sets.select("shingles", "doc_id", "copies").join(placed, "shingles")
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").drop("doc_id")
+    wanted = sets.select("shingles", F.col("doc_id").alias("first_id"), "copies").join(placed, "shingles")
+    texts = (docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")))
+             .drop("doc_id", "first_id"))
     verified = stored(verify_clusters(texts, similarity), "verified")
     classes = connected_components(verified.select(F.col("shingles").alias("a"), F.col("root").alias("b")))
 

@@ -131,7 +131,7 @@ def shingle_hashes(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndar
     n, bounds = len(hashes), words.bounds
     rows = words.rows()
     total = np.zeros(n, dtype=np.uint64)
-    for k in range(size):
+    for k in range(min(size, n)):
         # shingles that would pass the end of a short text use what is there
         total[:n - k] = total[:n - k] * _FACTOR + hashes[k:] if k else hashes.copy()
     left = bounds[1:][rows] - np.arange(n)
