@@ -7,6 +7,7 @@ part of the rows, chosen by a hash of their id; ``held_out`` marks the others.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,10 @@ from stayline.llm.language_id import fit_language_model, predict_language
 from stayline.llm.license_rules import Rule, standard_rules
 from stayline.llm.license_scan import scan_licenses
 from stayline.llm.near_duplicates import join_similar
+from stayline.llm.personal_data import KINDS, find_personal_data, fit_tagger
+from stayline.llm.personal_examples import labelled_lines
+from stayline.llm.token_alignment import align_tokens, count_links
+from stayline.llm.vector_codes import compress_vectors, with_error_by
 
 #: Phrases that are counted wherever they stand, besides the standard notices.
 LICENSE_PHRASES = (
@@ -31,6 +36,7 @@ LICENSE_PHRASES = (
     Rule("cc-by-nc", "cc by nc", "cc", 9, 0.9, phrase=True),
 )
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -134,3 +140,42 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class and number of links of every document under 5-word Jaccard 0.8."""
     return join_similar(_table(spark, tables_dir, "documents"))
+
+
+def document_alignments(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers group and link in every document.
+
+    Both tokenizer files lie in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(_table(spark, tables_dir, "documents").select("doc_id", "text"),
+                           *(os.path.join(folder, name) for name in ALIGNED_TOKENIZERS))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return count_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every embedding, what it loses, and what its label loses in all."""
+    coded, books = compress_vectors(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    entries = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda i: F.lower(F.lpad(F.hex(i), 2, "0"))), "")
+    return with_error_by(coded, "label").select(
+        "vec_id", code.alias("code"), "error", F.col("group_error").alias("label_error"),
+        F.lit(entries).alias("codebooks_sha256"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where e-mail addresses, IP addresses, card and phone numbers stand in every document."""
+    tagger = fit_tagger(spark.createDataFrame([(line,) for line in labelled_lines()], "text string"))
+    found = find_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"), tagger)
+    plain = F.filter("findings", lambda f: f["plain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda f: f["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def written(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    return found.select(
+        "doc_id", *map(count, KINDS), F.sha2(written(plain).cast("binary"), 256).alias("base_sha256"), written(F.col("findings")).alias("spans"))
