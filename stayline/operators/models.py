@@ -51,7 +51,8 @@ def score(model: PipelineModel, df: DataFrame, label: str | None, threshold: flo
     """Add ``y_true`` (when a label is given), ``y_proba`` and ``y_pred``.
 
     The score is the class-1 probability, or the sigmoid of the margin for a
-    model without probabilities, or the hard prediction as a last resort.
+    model without probabilities, or the hard prediction as a last resort. A model
+    that never saw label 1 gives it no probability.
     Every feature the model was trained on must be present.
     """
     missing = [c for c in model_features(model) if c not in df.columns]
@@ -59,7 +60,7 @@ def score(model: PipelineModel, df: DataFrame, label: str | None, threshold: flo
         raise ValueError(f"scoring input lacks feature column(s): {', '.join(missing)}")
     out = model.transform(df)
     if "probability" in out.columns:
-        proba = vector_to_array("probability")[1]
+        proba = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
     elif "rawPrediction" in out.columns:
         proba = F.lit(1.0) / (F.lit(1.0) + F.exp(-vector_to_array("rawPrediction")[1]))
     else:

@@ -74,6 +74,20 @@ def player_spells(sessions: DataFrame, away_days: int = AWAY_DAYS) -> DataFrame:
         F.min_by("_idle", "_day").alias("idle_days_before"))
 
 
+def first_spells(spells: DataFrame, away_days: int = AWAY_DAYS) -> DataFrame:
+    """How long each player's first spell lasted, and whether it has ended.
+
+    It has if another spell follows, or if the log goes on for ``away_days``
+    without the player. ``lapsed`` is 0 for those who may still play.
+    """
+    log_end = spells.agg(F.max("last_session_at")).scalar()
+    first = F.min_by(F.struct("first_session_at", "last_session_at"), "spell").alias("first")
+    away = F.timestamp_diff("HOUR", F.col("first.last_session_at"), log_end) >= 24 * away_days
+    return spells.groupBy("user_id").agg(first, F.max("spell").alias("spells")).select(
+        "user_id", F.timestamp_diff("DAY", F.col("first.first_session_at"), F.col("first.last_session_at")).alias("duration_days"),
+        ((F.col("spells") > 1) | away).cast("bigint").alias("lapsed"))
+
+
 def play_cohort_survival(sessions: DataFrame) -> DataFrame:
     """Share of each cohort of players who play exactly n days after their first session."""
     log = sessions.select(F.col("session_id").alias("event_id"), "user_id",

@@ -12,20 +12,25 @@ from ..sources.tables import play_records, watch_events
 from .play import churn_table
 
 
-def compare_distributions(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
+def compare_distributions(spark: SparkSession, tables_dir: str, bins: int = 50,
+                          churn: DataFrame | None = None) -> DataFrame:
     """Fifty-bin histograms of watch time per event and playtime per player,
-    each over its own range, no unit conversion."""
+    each over its own range, no unit conversion. ``churn`` is the churn table, if
+    the caller has it."""
+    churn = churn_table(spark, tables_dir) if churn is None else churn
     viewing = S.equal_width_histogram(watch_events(spark, tables_dir), "watch_time_sec", bins, "rows")
-    play = S.equal_width_histogram(churn_table(spark, tables_dir), "total_playtime_value", bins, "rows")
+    play = S.equal_width_histogram(churn, "total_playtime_value", bins, "rows")
     return (viewing.select(F.lit("viewing").alias("dataset"), "*")
             .unionByName(play.select(F.lit("play").alias("dataset"), "*")))
 
 
-def compare_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Continuation rate over viewing events beside churn rate over players."""
+def compare_rates(spark: SparkSession, tables_dir: str, churn: DataFrame | None = None) -> DataFrame:
+    """Continuation rate over viewing events beside churn rate over players.
+    ``churn`` is the churn table, if the caller has it."""
+    churn = churn_table(spark, tables_dir) if churn is None else churn
     viewing = watch_events(spark, tables_dir).agg(
         F.avg("label_next_episode").alias("rate"), F.count(F.lit(1)).alias("rows"))
-    play = churn_table(spark, tables_dir).agg(F.avg("churned").alias("rate"), F.count(F.lit(1)).alias("rows"))
+    play = churn.agg(F.avg("churned").alias("rate"), F.count(F.lit(1)).alias("rows"))
     return (viewing.select(F.lit("viewing").alias("dataset"), F.lit("retention_rate").alias("metric"), "rate", "rows")
             .unionByName(play.select(F.lit("play").alias("dataset"), F.lit("churn_rate").alias("metric"),
                                      "rate", "rows")))

@@ -39,8 +39,9 @@ class ViewingDashboard:
         self.spark = spark
         self.tables_dir = tables_dir
         self.logs = watch_events(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-        self.model = PM._continuation_model(spark, tables_dir)
-        dataset = spark.read.parquet(PM._cont_path(spark, tables_dir, "dataset"))
+        folder = PM.continuation_dir(spark, tables_dir)
+        self.model = PM.continuation_model(spark, tables_dir, folder)
+        dataset = PM.saved_dataset(spark, tables_dir, folder)
         self.scored = M.score(self.model, dataset, X.LABEL).persist(StorageLevel.MEMORY_AND_DISK)
 
     def overview(self) -> DataFrame:
@@ -98,8 +99,9 @@ class PlayDashboard:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.model = PM._churn_model(spark, tables_dir)
-        self.churn = PM._churn_dataset(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+        folder = PM.churn_dir(spark, tables_dir)
+        self.model = PM.churn_model(spark, tables_dir, folder)
+        self.churn = PM.saved_players(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
         self.tiered = P.playtime_tiers(self.churn).persist(StorageLevel.MEMORY_AND_DISK)
 
     def overview(self, bins: int = 50) -> DataFrame:
@@ -117,8 +119,10 @@ class PlayDashboard:
 
     def compared(self, what: str) -> DataFrame:
         """A table of the comparison dashboard."""
-        return {"distributions": CMP.compare_distributions, "rates": CMP.compare_rates,
-                "importances": PM.compare_importances}[what](self.spark, self.tables_dir)
+        if what == "importances":
+            return PM.compare_importances(self.spark, self.tables_dir)
+        compare = {"distributions": CMP.compare_distributions, "rates": CMP.compare_rates}[what]
+        return compare(self.spark, self.tables_dir, churn=self.churn)
 
     def page(self, name: str) -> DataFrame:
         pages = {"overview": self.overview, "tiers": self.tiers, "model": self.model_page, "player": self.player}

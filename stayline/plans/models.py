@@ -12,6 +12,7 @@ per input folder and shared by every job.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from ..operators import models as M
 from ..operators import play as P
 from ..operators import sampling as R
 from ..operators import sessions as D
-from ..session import checkpointed, ensure_checkpoint_dir, work_dir
+from ..session import checkpointed, ensure_checkpoint_dir, saved_dir
 from ..sources.sinks import load_metrics, load_model, model_exists, path_exists, save_model, write_table
 from ..sources.tables import game_sessions, play_records, watch_events
 from .catalog import write_catalog
@@ -30,36 +31,36 @@ from .params import median_player
 SPLIT_KEYS = ["event_id", "user_prev_episodes"]
 
 
-def _cont_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    return work_dir(spark, tables_dir, "continuation", *parts)
+def continuation_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the next-episode model of the present viewing log is kept, with its tables."""
+    return saved_dir(spark, tables_dir, "continuation", "watch_events")
 
 
-def _play_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    return work_dir(spark, tables_dir, "play", *parts)
+def churn_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the churn model of the present play log is kept, with its tables."""
+    return saved_dir(spark, tables_dir, "play", "play_records")
 
 
 # ---------------------------------------------------------------- continuation
 
-def build_continuation_dataset(spark: SparkSession, tables_dir: str) -> str:
-    """Write the continuation dataset and the quarantined incomplete rows."""
+def build_continuation_dataset(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Write the continuation dataset and the quarantined incomplete rows below ``folder``."""
     logs = watch_events(spark, tables_dir)
-    dataset_path = _cont_path(spark, tables_dir, "dataset")
-    write_table(X.incomplete_rows(logs), _cont_path(spark, tables_dir, "quarantine"))
-    write_table(X.continuation_dataset(logs), dataset_path)
-    return dataset_path
+    write_table(X.incomplete_rows(logs), f"{folder}/quarantine")
+    return spark.read.parquet(write_table(X.continuation_dataset(logs), f"{folder}/dataset"))
 
 
 def continuation_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next-episode modeling table: each complete event with item
     aggregates and the viewer's prior history."""
-    return spark.read.parquet(build_continuation_dataset(spark, tables_dir))
+    return build_continuation_dataset(spark, tables_dir, continuation_dir(spark, tables_dir))
 
 
-def _saved_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = _cont_path(spark, tables_dir, "dataset")
-    if not path_exists(spark, path + "/_SUCCESS"):
-        build_continuation_dataset(spark, tables_dir)
-    return spark.read.parquet(path)
+def saved_dataset(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """The continuation dataset below ``folder``, built when it is missing."""
+    if not path_exists(spark, f"{folder}/dataset/_SUCCESS"):
+        return build_continuation_dataset(spark, tables_dir, folder)
+    return spark.read.parquet(f"{folder}/dataset")
 
 
 def split_continuation(dataset: DataFrame, seed: int = 42) -> DataFrame:
@@ -83,41 +84,40 @@ def _binary_summary(pred: DataFrame, n_train: int) -> DataFrame:
 
 
 def continuation_end_to_end(spark: SparkSession, tables_dir: str, build_features: bool = True,
-                            seed: int = 42) -> DataFrame:
+                            seed: int = 42, folder: str | None = None) -> DataFrame:
     """Catalog, features, stratified split, boosted-tree model, validation
     metrics and the saved model. With ``build_features=False`` the run
     trains on the continuation dataset saved by an earlier run."""
     ensure_checkpoint_dir(spark)
+    folder = folder or continuation_dir(spark, tables_dir)
     if build_features:
         write_catalog(spark, tables_dir)
-        dataset = spark.read.parquet(build_continuation_dataset(spark, tables_dir))
+        dataset = build_continuation_dataset(spark, tables_dir, folder)
     else:
-        dataset = spark.read.parquet(_cont_path(spark, tables_dir, "dataset"))
-    split_path = _cont_path(spark, tables_dir, "split")
-    write_table(split_continuation(dataset, seed), split_path)
-    split = spark.read.parquet(split_path)
+        dataset = spark.read.parquet(f"{folder}/dataset")
+    split = spark.read.parquet(write_table(split_continuation(dataset, seed), f"{folder}/split"))
     train = split.where(F.col("split") == "train").persist()
     valid = split.where(F.col("split") == "valid")
     model = M.continuation_pipeline(X.FEATURES, X.LABEL, seed).fit(train)
     n_train = train.count()
     train.unpersist()
     metrics = _binary_summary(M.score(model, valid, X.LABEL), n_train)
-    model_path = _cont_path(spark, tables_dir, "model")
-    save_model(model, metrics, model_path)
-    return load_metrics(spark, model_path)
+    save_model(model, metrics, f"{folder}/model")
+    return load_metrics(spark, f"{folder}/model")
 
 
-def _continuation_model(spark: SparkSession, tables_dir: str):
-    path = _cont_path(spark, tables_dir, "model")
-    if not model_exists(spark, path):
-        continuation_end_to_end(spark, tables_dir)
-    return load_model(path)
+def continuation_model(spark: SparkSession, tables_dir: str, folder: str) -> PipelineModel:
+    """The next-episode model below ``folder``, fitted when it is missing."""
+    if not model_exists(spark, f"{folder}/model"):
+        continuation_end_to_end(spark, tables_dir, folder=folder)
+    return load_model(f"{folder}/model")
 
 
 def continuation_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every row of the continuation dataset with the saved model."""
-    model = _continuation_model(spark, tables_dir)
-    scored = M.score(model, _saved_dataset(spark, tables_dir), X.LABEL)
+    folder = continuation_dir(spark, tables_dir)
+    model = continuation_model(spark, tables_dir, folder)
+    scored = M.score(model, saved_dataset(spark, tables_dir, folder), X.LABEL)
     return scored.select("event_id", "user_id", "item_id", "episode_number", "y_true", "y_proba", "y_pred")
 
 
@@ -128,37 +128,38 @@ def next_episode_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     Only the latest event of each viewer and item is scored; copies of that event
     count once.
     """
-    model = _continuation_model(spark, tables_dir)
+    folder = continuation_dir(spark, tables_dir)
+    model = continuation_model(spark, tables_dir, folder)
     order = F.struct("watch_start_time", "event_id", "user_prev_episodes")
-    latest = (_saved_dataset(spark, tables_dir).groupBy("user_id", "item_id")
+    latest = (saved_dataset(spark, tables_dir, folder).groupBy("user_id", "item_id")
               .agg(F.max_by(F.struct(*X.FEATURES), order).alias("_latest")).select("user_id", "item_id", "_latest.*"))
     return M.score(model, latest, None).groupBy("item_id", "episode_number").agg(
         F.count(F.lit(1)).alias("viewers"), F.sum("y_proba").alias("expected_continuing"))
 
 
-def _validation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _continuation_model(spark, tables_dir)
-    split = spark.read.parquet(_cont_path(spark, tables_dir, "split"))
-    return split.where(F.col("split") == "valid")
+def _validation_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/split").where(F.col("split") == "valid")
 
 
 def continuation_metrics_by_episode_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation accuracy and AUC of the saved model per episode bucket."""
-    model = _continuation_model(spark, tables_dir)
-    return E.metrics_by_episode_bucket(M.score(model, _validation_rows(spark, tables_dir), X.LABEL))
+    folder = continuation_dir(spark, tables_dir)
+    model = continuation_model(spark, tables_dir, folder)
+    return E.metrics_by_episode_bucket(M.score(model, _validation_rows(spark, folder), X.LABEL))
 
 
 def continuation_permutation_importance(spark: SparkSession, tables_dir: str, repeats: int = 10,
                                         seed: int = 42) -> DataFrame:
     """AUC lost per shuffled feature on the validation rows, ranked."""
-    model = _continuation_model(spark, tables_dir)
-    rows = _validation_rows(spark, tables_dir)
+    folder = continuation_dir(spark, tables_dir)
+    model = continuation_model(spark, tables_dir, folder)
+    rows = _validation_rows(spark, folder)
     return M.permutation_importance(model, rows, X.LABEL, SPLIT_KEYS, repeats, seed)
 
 
 def continuation_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impurity importances of the saved next-episode model."""
-    return M.feature_importance(_continuation_model(spark, tables_dir), spark)
+    return M.feature_importance(continuation_model(spark, tables_dir, continuation_dir(spark, tables_dir)), spark)
 
 
 # ----------------------------------------------------------------------- churn
@@ -189,63 +190,65 @@ def _fit_churn_model(players: DataFrame, features: list[str], folder: str, seed:
     return load_metrics(spark, f"{folder}/model")
 
 
-def churn_end_to_end(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def churn_end_to_end(spark: SparkSession, tables_dir: str, seed: int = 42, folder: str | None = None) -> DataFrame:
     """Raw play log to a saved random-forest churn model and its validation metrics."""
     ensure_checkpoint_dir(spark)
+    folder = folder or churn_dir(spark, tables_dir)
     records = play_records(spark, tables_dir)
-    sessions_path = _play_path(spark, tables_dir, "sessions")
-    write_table(P.play_ingestion(records), sessions_path)
-    users = P.user_totals(spark.read.parquet(sessions_path))
-    churn_path = _play_path(spark, tables_dir, "churn_dataset")
-    write_table(P.churn_label(users).select("user_id", *P.CHURN_FEATURES, "churned"), churn_path)
-    churn = spark.read.parquet(churn_path).dropna(subset=["churned"])
-    return _fit_churn_model(churn, P.CHURN_FEATURES, _play_path(spark, tables_dir), seed)
+    users = P.user_totals(spark.read.parquet(write_table(P.play_ingestion(records), f"{folder}/sessions")))
+    players = P.churn_label(users).select("user_id", *P.CHURN_FEATURES, "churned")
+    churn = spark.read.parquet(write_table(players, f"{folder}/churn_dataset")).dropna(subset=["churned"])
+    return _fit_churn_model(churn, P.CHURN_FEATURES, folder, seed)
+
 
+def inactivity_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the inactivity model of the present dated play log is kept."""
+    return saved_dir(spark, tables_dir, "inactivity", "game_sessions")
 
-def inactivity_churn_end_to_end(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+
+def inactivity_churn_end_to_end(spark: SparkSession, tables_dir: str, seed: int = 42,
+                                folder: str | None = None) -> DataFrame:
     """Dated play sessions to a saved forest that tells which players stay away
     for 30 days, and its metrics on players it was not fitted on."""
     ensure_checkpoint_dir(spark)
     sessions = D.known_sessions(game_sessions(spark, tables_dir))
-    folder = work_dir(spark, tables_dir, "inactivity")
+    folder = folder or inactivity_dir(spark, tables_dir)
     write_table(D.inactivity_features(sessions), f"{folder}/players")
     metrics = _fit_churn_model(spark.read.parquet(f"{folder}/players"), D.INACTIVITY_FEATURES, folder, seed)
     return metrics.select(D.inactivity_cutoff(sessions).alias("cutoff"), "*")
 
 
-def _churn_model(spark: SparkSession, tables_dir: str):
-    path = _play_path(spark, tables_dir, "model")
-    if not model_exists(spark, path):
-        churn_end_to_end(spark, tables_dir)
-    return load_model(path)
+def churn_model(spark: SparkSession, tables_dir: str, folder: str) -> PipelineModel:
+    """The churn model below ``folder``, fitted when it is missing."""
+    if not model_exists(spark, f"{folder}/model"):
+        churn_end_to_end(spark, tables_dir, folder=folder)
+    return load_model(f"{folder}/model")
 
 
-def _churn_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _churn_model(spark, tables_dir)
-    return spark.read.parquet(_play_path(spark, tables_dir, "churn_dataset"))
+def saved_players(spark: SparkSession, folder: str) -> DataFrame:
+    """The churn table that the model below ``folder`` was fitted with."""
+    return spark.read.parquet(f"{folder}/churn_dataset")
 
 
 def churn_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn probability and predicted label of every player."""
-    model = _churn_model(spark, tables_dir)
-    scored = M.score(model, _churn_dataset(spark, tables_dir), "churned")
+    folder = churn_dir(spark, tables_dir)
+    model = churn_model(spark, tables_dir, folder)
+    scored = M.score(model, saved_players(spark, folder), "churned")
     return scored.select("user_id", "y_true", "y_proba", "y_pred")
 
 
 def churn_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impurity importances of the saved churn forest."""
-    return M.feature_importance(_churn_model(spark, tables_dir), spark)
-
-
-def _churn_validation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(_play_path(spark, tables_dir, "split")).where(F.col("split") == "valid")
+    return M.feature_importance(churn_model(spark, tables_dir, churn_dir(spark, tables_dir)), spark)
 
 
 def churn_metrics_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved churn model's validation accuracy and AUC within each playtime
     tier; a tier whose players all have one label has no AUC."""
-    model = _churn_model(spark, tables_dir)
-    valid = P.with_tiers(_churn_validation_rows(spark, tables_dir), _churn_dataset(spark, tables_dir))
+    folder = churn_dir(spark, tables_dir)
+    model = churn_model(spark, tables_dir, folder)
+    valid = P.with_tiers(_validation_rows(spark, folder), saved_players(spark, folder))
     scored = M.score(model, valid, "churned")
     tier = ["tier_rank", "tier"]
     means = scored.groupBy(*tier).agg(
@@ -257,33 +260,33 @@ def churn_metrics_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_permutation_importance(spark: SparkSession, tables_dir: str, repeats: int = 10, seed: int = 42) -> DataFrame:
     """AUC lost per shuffled churn feature on the validation players, beside its impurity importance."""
-    model = _churn_model(spark, tables_dir)
-    lost = M.permutation_importance(model, _churn_validation_rows(spark, tables_dir), "churned", ["user_id"], repeats, seed)
+    folder = churn_dir(spark, tables_dir)
+    model = churn_model(spark, tables_dir, folder)
+    lost = M.permutation_importance(model, _validation_rows(spark, folder), "churned", ["user_id"], repeats, seed)
     return lost.join(M.feature_importance(model, spark).select("feature", "importance"), "feature").select(
         "rank", "feature", "mean_drop", "std_drop", "importance").orderBy("rank")
 
 
 def player_churn_probability(spark: SparkSession, tables_dir: str, user_id: int | None = None) -> DataFrame:
     """One player's churn probability (default: a median player)."""
-    churn = _churn_dataset(spark, tables_dir)
+    folder = churn_dir(spark, tables_dir)
+    model = churn_model(spark, tables_dir, folder)
+    churn = saved_players(spark, folder)
     user_id = median_player(churn) if user_id is None else user_id
-    model = _churn_model(spark, tables_dir)
     one = churn.where(F.col("user_id") == F.lit(user_id))
     return M.score(model, one, "churned").select("user_id", "churned", F.col("y_proba").alias("churn_probability"))
 
 
 def sample_churn_predictions(spark: SparkSession, tables_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
     """A seeded uniform sample of players with features, label and prediction."""
-    churn = _churn_dataset(spark, tables_dir)
-    sample = R.sample_rows(churn, n, key="user_id", seed=seed)
-    scored = M.score(_churn_model(spark, tables_dir), sample, "churned")
+    folder = churn_dir(spark, tables_dir)
+    model = churn_model(spark, tables_dir, folder)
+    sample = R.sample_rows(saved_players(spark, folder), n, key="user_id", seed=seed)
+    scored = M.score(model, sample, "churned")
     return scored.select("user_id", *P.CHURN_FEATURES, "churned", "y_pred", "y_proba")
 
 
 def compare_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both saved models' impurity importances, each ranked within its dataset."""
-    viewing = M.feature_importance(_continuation_model(spark, tables_dir), spark) \
-        .select(F.lit("viewing").alias("dataset"), "rank", "feature", "importance")
-    play = M.feature_importance(_churn_model(spark, tables_dir), spark) \
-        .select(F.lit("play").alias("dataset"), "rank", "feature", "importance")
-    return viewing.unionByName(play)
+    viewing = continuation_feature_importance(spark, tables_dir).select(F.lit("viewing").alias("dataset"), "*")
+    return viewing.unionByName(churn_feature_importance(spark, tables_dir).select(F.lit("play").alias("dataset"), "*"))

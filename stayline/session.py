@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs are tuned for. AQE re-plans joins and coalesces small
 # shuffle partitions at run time and splits skewed join partitions.
@@ -63,29 +64,38 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
-def _file_versions(spark: SparkSession, folder: str) -> list[str]:
-    """Name, size and modification time of every file below ``folder``."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
-    found = []
-    while files.hasNext():
-        status = files.next()
-        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
-    return sorted(found)
-
-
 def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """Folder for the outputs derived from one set of input tables.
+    """Folder for what jobs write about one folder of input tables.
 
-    The subfolder is named by a digest of the folder's path and of its files'
-    names, sizes and times. Models and tables built from different inputs never
-    mix, and once a table changes, nothing built from its old rows is reused.
+    It is named after the folder's path, so it stays when files arrive. Jobs
+    that replace their output on every run, and streams that go on where they
+    stopped, write here.
     """
     norm = os.path.abspath(tables_dir.rstrip("/")) if "://" not in tables_dir else tables_dir.rstrip("/")
-    tag = os.path.basename(norm) + "-" + hashlib.sha1("\n".join([norm, *_file_versions(spark, tables_dir)]).encode()).hexdigest()[:10]
+    tag = os.path.basename(norm) + "-" + hashlib.sha1(norm.encode()).hexdigest()[:10]
     return "/".join([checkpoint_root(spark), "stayline", tag, *parts])
 
 
+def file_versions(spark: SparkSession, *paths: str) -> DataFrame:
+    """``(path, length, modificationTime)`` of all files below ``paths``.
+
+    Spark lists the files; their contents are not read.
+    """
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+            .select("path", "length", "modificationTime"))
+
+
+def saved_dir(spark: SparkSession, tables_dir: str, name: str, *tables: str) -> str:
+    """Folder for models and tables that later jobs reuse while ``tables`` stay as they are.
+
+    A changed, added or removed file of one of the tables leads to another folder, so
+    nothing built from old rows is reused. Call it once per job: it runs a small one.
+    """
+    files = file_versions(spark, *[f"{tables_dir.rstrip('/')}/{table}.parquet" for table in tables])
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return work_dir(spark, tables_dir, name, f"{count}-{(digest or 0) & (1 << 64) - 1:016x}")
+
+
 def checkpointed(df):
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -16,22 +16,24 @@ from pyspark.sql import functions as F
 
 from ..operators import play as P
 from ..operators import sessions as D
-from ..session import work_dir
 from ..sources.tables import GAME_SESSIONS_SCHEMA, PLAY_RECORDS_SCHEMA, WATCH_EVENTS_SCHEMA, table_path
-from .tables import newest_rows, read_stream, write_changes
+from .tables import newest_rows, read_stream, stream_dir, write_changes
 
 
-def _paths(spark, tables_dir, name, checkpoint, output):
-    base = work_dir(spark, tables_dir, "streaming", name)
-    return checkpoint or f"{base}/checkpoint", output or f"{base}/state"
+def _paths(spark, tables_dir, name, source, checkpoint, output):
+    if not (checkpoint and output):
+        base = stream_dir(spark, tables_dir, name, source)
+        checkpoint, output = checkpoint or f"{base}/checkpoint", output or f"{base}/state"
+    return checkpoint, output
 
 
 def streaming_retention_by_episode(spark: SparkSession, tables_dir: str, source: str | None = None,
                                    checkpoint: str | None = None, output: str | None = None,
                                    max_files: int | None = None) -> DataFrame:
     """Per-episode continuation kept current as viewing events arrive."""
-    checkpoint, output = _paths(spark, tables_dir, "retention_by_episode", checkpoint, output)
-    stream = read_stream(spark, source or table_path(tables_dir, "watch_events"), WATCH_EVENTS_SCHEMA, max_files)
+    source = source or table_path(tables_dir, "watch_events")
+    checkpoint, output = _paths(spark, tables_dir, "retention_by_episode", source, checkpoint, output)
+    stream = read_stream(spark, source, WATCH_EVENTS_SCHEMA, max_files)
     counts = (stream.where(F.col("episode_number").isNotNull()).groupBy("episode_number")
               .agg(F.count(F.lit(1)).alias("events"), F.sum("label_next_episode").alias("continued")))
     current = newest_rows(write_changes(counts, f"{output}/episodes", f"{checkpoint}/episodes"), "episode_number")
@@ -48,8 +50,9 @@ def streaming_item_stats(spark: SparkSession, tables_dir: str, source: str | Non
     viewer) pair through once, the first time it is seen; an item's viewers are
     its pairs. Both are keyed finely enough that a busy item fills no single task.
     """
-    checkpoint, output = _paths(spark, tables_dir, "item_stats", checkpoint, output)
-    stream = read_stream(spark, source or table_path(tables_dir, "watch_events"), WATCH_EVENTS_SCHEMA, max_files)
+    source = source or table_path(tables_dir, "watch_events")
+    checkpoint, output = _paths(spark, tables_dir, "item_stats", source, checkpoint, output)
+    stream = read_stream(spark, source, WATCH_EVENTS_SCHEMA, max_files)
     sums = stream.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("item_num_watch_events"), F.avg("p_continue").alias("item_mean_p_continue"))
     pairs = stream.where(F.col("user_id").isNotNull()).select("item_id", "user_id").dropDuplicates()
@@ -71,8 +74,9 @@ def streaming_cohort_activity(spark: SparkSession, tables_dir: str, source: str
     result is read, so a late event that precedes a viewer's known first one
     moves the viewer, with all earlier activity, to another cohort.
     """
-    checkpoint, output = _paths(spark, tables_dir, "cohort_activity", checkpoint, output)
-    stream = (read_stream(spark, source or table_path(tables_dir, "watch_events"), WATCH_EVENTS_SCHEMA, max_files)
+    source = source or table_path(tables_dir, "watch_events")
+    checkpoint, output = _paths(spark, tables_dir, "cohort_activity", source, checkpoint, output)
+    stream = (read_stream(spark, source, WATCH_EVENTS_SCHEMA, max_files)
               .where(F.col("user_id").isNotNull()).select("user_id", "watch_start_time"))
     starts = stream.groupBy("user_id").agg(F.min("watch_start_time").alias("first_watch"))
     firsts = newest_rows(write_changes(starts, f"{output}/firsts", f"{checkpoint}/firsts"), "user_id")
@@ -92,8 +96,9 @@ def streaming_play_sessions(spark: SparkSession, tables_dir: str, source: str |
                             max_files: int | None = None) -> DataFrame:
     """Ingest the play log as a stream and upsert the totals and record counts
     of each (player, game) into the sessions table."""
-    checkpoint, output = _paths(spark, tables_dir, "play_sessions", checkpoint, output)
-    stream = read_stream(spark, source or table_path(tables_dir, "play_records"), PLAY_RECORDS_SCHEMA, max_files)
+    source = source or table_path(tables_dir, "play_records")
+    checkpoint, output = _paths(spark, tables_dir, "play_sessions", source, checkpoint, output)
+    stream = read_stream(spark, source, PLAY_RECORDS_SCHEMA, max_files)
     changes = write_changes(P.play_ingestion(stream), f"{output}/sessions", f"{checkpoint}/sessions")
     return newest_rows(changes, "user_id", "game_name")
 
@@ -106,8 +111,9 @@ def streaming_player_status(spark: SparkSession, tables_dir: str, source: str |
     A session that is delivered again, however late, is recognized by its id and
     changes nothing. Of sessions that start together the larger id is the latest.
     """
-    checkpoint, output = _paths(spark, tables_dir, "player_status", checkpoint, output)
-    stream = read_stream(spark, source or table_path(tables_dir, "game_sessions"), GAME_SESSIONS_SCHEMA, max_files)
+    source = source or table_path(tables_dir, "game_sessions")
+    checkpoint, output = _paths(spark, tables_dir, "player_status", source, checkpoint, output)
+    stream = read_stream(spark, source, GAME_SESSIONS_SCHEMA, max_files)
     status = D.known_sessions(stream).groupBy("user_id").agg(
         F.min("started_at").alias("first_session_at"), F.count(F.lit(1)).alias("sessions"),
         F.sum("hours_played").alias("hours"),

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import file_versions, work_dir
+from ..sources.sinks import path_exists
+
 BATCH = "_batch"
 
 #: State grows with the keys and lies on disk. There is a store for every shuffle
@@ -45,6 +48,26 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     return reader.parquet(path)
 
 
+def stream_dir(spark: SparkSession, tables_dir: str, name: str, source: str) -> str:
+    """Folder for the progress, state and output of one stream.
+
+    It stays the same when files arrive, so a run reads only those that are new to it. A
+    stream cannot take back what it has read: once one of these files has been replaced,
+    the stream starts anew in another folder. Deleting files that were read changes nothing.
+    """
+    base, number = work_dir(spark, tables_dir, "streaming", name), 0
+    while path_exists(spark, f"{base}/{number + 1}"):
+        number += 1
+    files = file_versions(spark, source)
+    if path_exists(spark, f"{base}/{number}/files/_SUCCESS"):
+        known = spark.read.parquet(f"{base}/{number}/files")
+        same = [F.col(f"new.{c}") == F.col(f"known.{c}") for c in ("length", "modificationTime")]
+        if not files.alias("new").join(known.alias("known"), "path").where(~(same[0] & same[1])).isEmpty():
+            number += 1
+    files.write.mode("overwrite").parquet(f"{base}/{number}/files")
+    return f"{base}/{number}"
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession):
     before = {key: spark.conf.get(key, None) for key in STATE_CONF}

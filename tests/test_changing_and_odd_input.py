@@ -1,5 +1,6 @@
 """Changed tables, missing columns and values no model or count expects."""
 
+import datetime as dt
 import json
 import os
 import shutil
@@ -12,10 +13,10 @@ from stayline.operators.evaluation import roc_curve
 from stayline.operators.features import FEATURES, LABEL
 from stayline.operators.models import continuation_pipeline, score
 from stayline.operators.stats import describe_numeric
-from stayline.plans import dashboard, play, viewing
-from stayline.session import work_dir
+from stayline.plans import dashboard, models, play, viewing
+from stayline.session import saved_dir
 from stayline.sources.files import typed
-from stayline.sources.tables import WATCH_EVENTS_SCHEMA, read_table, watch_events
+from stayline.sources.tables import GAME_SESSIONS_SCHEMA, WATCH_EVENTS_SCHEMA, read_table, watch_events
 
 
 def test_retention_matrix_keeps_every_title(spark, tables, scratch_dir):
@@ -33,14 +34,16 @@ def test_missing_column_fails_before_any_task(spark, scratch_dir):
         read_table(spark, scratch_dir, "viewers")
 
 
-def test_changed_tables_get_a_new_working_folder(spark, small_tables, scratch_dir):
+def test_changed_tables_get_a_new_folder_for_saved_models(spark, small_tables, scratch_dir):
     folder = f"{scratch_dir}/tables"
     os.mkdir(folder)
-    shutil.copy(f"{small_tables}/viewers.parquet", folder)
-    before = work_dir(spark, folder, "model")
-    assert work_dir(spark, folder, "model") == before
-    shutil.copy(f"{small_tables}/watch_events.parquet", f"{folder}/viewers.parquet")
-    assert work_dir(spark, folder, "model") != before
+    for name in ("viewers", "watch_events"):
+        shutil.copyfile(f"{small_tables}/{name}.parquet", f"{folder}/{name}.parquet")
+    before = saved_dir(spark, folder, "model", "viewers")
+    shutil.copyfile(f"{small_tables}/viewers.parquet", f"{folder}/watch_events.parquet")  # another table
+    assert saved_dir(spark, folder, "model", "viewers") == before
+    shutil.copyfile(f"{small_tables}/show_entries.parquet", f"{folder}/viewers.parquet")
+    assert saved_dir(spark, folder, "model", "viewers") != before
 
 
 def test_huge_episode_count_is_unknown(spark):
@@ -68,6 +71,16 @@ def test_items_without_a_known_propensity_are_scored(spark):
     assert score(pipeline.fit(rows), rows, LABEL).filter("y_proba IS NOT NULL").count() == 60
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_players_with_one_label_are_trained_on(spark, scratch_dir, label):
+    hours = dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1)
+    players = [(user, day) for user in range(40) for day in hours[:2 - label]] + [(99, hours[1])] * label
+    rows = [(i, user, "made-up game", day, float(user % 7), day) for i, (user, day) in enumerate(players)]
+    spark.createDataFrame(rows, GAME_SESSIONS_SCHEMA).write.parquet(f"{scratch_dir}/game_sessions.parquet")
+    metrics = models.inactivity_churn_end_to_end(spark, scratch_dir).first()
+    assert metrics.n_train + metrics.n_valid == 40 and metrics.accuracy == 1 and metrics.roc_auc is None
+
+
 def test_approximate_top_games(spark, tables):
     exact = {r.game_name: r.records for r in play.top_games(spark, tables, 1_000_000).collect()}
     total = sum(exact.values())

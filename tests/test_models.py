@@ -44,8 +44,8 @@ def test_churn_permutation_importance(spark, small_tables, churn_run):
 
 
 def test_churn_scores_survive_save_and_load(spark, small_tables, scratch_dir, churn_run):
-    model = PM._churn_model(spark, small_tables)
-    churn = PM._churn_dataset(spark, small_tables)
+    model = PM.churn_model(spark, small_tables, PM.churn_dir(spark, small_tables))
+    churn = PM.saved_players(spark, PM.churn_dir(spark, small_tables))
     before = {r.user_id: r.y_proba for r in M.score(model, churn, "churned").collect()}
     save_model(model, None, scratch_dir + "/m")
     after = {r.user_id: r.y_proba for r in M.score(load_model(scratch_dir + "/m"), churn, "churned").collect()}
@@ -56,17 +56,17 @@ def test_churn_scores_survive_save_and_load(spark, small_tables, scratch_dir, ch
 
 
 def test_scoring_fails_without_a_feature(spark, small_tables, churn_run):
-    model = PM._churn_model(spark, small_tables)
-    churn = PM._churn_dataset(spark, small_tables).drop("sessions")
+    model = PM.churn_model(spark, small_tables, PM.churn_dir(spark, small_tables))
+    churn = PM.saved_players(spark, PM.churn_dir(spark, small_tables)).drop("sessions")
     with pytest.raises(ValueError, match="sessions"):
         M.score(model, churn, "churned")
 
 
 def test_exact_auc_equals_mllib_unbinned(spark, small_tables, churn_run):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    model = PM._churn_model(spark, small_tables)
-    raw = model.transform(PM._churn_dataset(spark, small_tables))
-    ours = E.roc_auc(M.score(model, PM._churn_dataset(spark, small_tables), "churned")).first().roc_auc
+    model = PM.churn_model(spark, small_tables, PM.churn_dir(spark, small_tables))
+    raw = model.transform(PM.saved_players(spark, PM.churn_dir(spark, small_tables)))
+    ours = E.roc_auc(M.score(model, PM.saved_players(spark, PM.churn_dir(spark, small_tables)), "churned")).first().roc_auc
     theirs = BinaryClassificationEvaluator(labelCol="churned", rawPredictionCol="probability",
                                            numBins=0).evaluate(raw.withColumn("churned", F.col("churned").cast("double")))
     assert ours == pytest.approx(theirs, abs=1e-9)

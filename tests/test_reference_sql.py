@@ -44,7 +44,8 @@ ODD_CASES = ["retention_by_episode", "item_stats", "viewer_cohorts", "cohort_sur
              "validate_watch_events", "item_score_weights", "catalog_envelope", "item_completion_funnel",
              "retention_by_tag", "title_consistency", "pick_lists", "cohort_survival_by_engagement",
              "depth_box_by_tier", "play_activity_windows", "player_spells", "play_cohort_survival",
-             "inactivity_churn_features", "streaming_player_status", "player_vs_population"]
+             "inactivity_churn_features", "streaming_player_status", "player_vs_population",
+             "player_lapse_survival"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

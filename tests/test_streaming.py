@@ -3,6 +3,7 @@ including a late event that moves a viewer to an earlier cohort."""
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 
@@ -53,6 +54,28 @@ def test_viewing_streams_resume_and_match_batch(spark, scratch_dir, job, batch):
     assert as_set(again) == as_set(final) == as_set(job(spark, scratch_dir, **kwargs))
 
 
+def test_default_folders_go_on_with_new_files_and_notice_replaced_ones(spark, scratch_dir):
+    def deliver(name, rows):
+        folder = f"{scratch_dir}/watch_events.parquet/{name}"
+        spark.createDataFrame(rows, WATCH_EVENTS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(folder)
+
+    def batches(frame):
+        return {int(p.split("_batch=")[1].split("/")[0]) for p in frame.inputFiles() if "_batch=" in p}
+    deliver("part=1", FIRST)
+    J.streaming_retention_by_episode(spark, scratch_dir)
+    deliver("part=2", SECOND)
+    final = J.streaming_retention_by_episode(spark, scratch_dir)
+    assert as_set(final) == as_set(V.retention_by_episode(spark.createDataFrame(FIRST + SECOND, WATCH_EVENTS_SCHEMA)))
+    assert batches(final) == {0, 1}  # the second run added a batch to the first one's
+    os.remove(next(e.path for e in os.scandir(f"{scratch_dir}/watch_events.parquet/part=1") if e.name.startswith("part-")))
+    file, = [e.path for e in os.scandir(f"{scratch_dir}/watch_events.parquet/part=2") if e.name.startswith("part-")]
+    spark.createDataFrame(FIRST[:1], WATCH_EVENTS_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/other")
+    shutil.copyfile(next(e.path for e in os.scandir(f"{scratch_dir}/other") if e.name.startswith("part-")), file)
+    os.remove(os.path.join(os.path.dirname(file), f".{os.path.basename(file)}.crc"))  # of the file before
+    again = J.streaming_retention_by_episode(spark, scratch_dir)
+    assert as_set(again) == as_set(V.retention_by_episode(spark.createDataFrame(FIRST[:1], WATCH_EVENTS_SCHEMA)))
+
+
 def test_late_event_moves_viewer_to_earlier_cohort(spark, scratch_dir):
     source = os.path.join(scratch_dir, "landing")
     spark.createDataFrame(FIRST, WATCH_EVENTS_SCHEMA).coalesce(1).write.parquet(source + "/part=1")
