@@ -16,13 +16,17 @@ from .play import TOTAL_DECIMALS
 AWAY_DAYS = 30
 
 
+def finite_hours(column: str) -> Column:
+    """Hours played; missing and non-finite ones count 0."""
+    finite = F.abs(column) < F.lit(float("inf"))  # false for NaN too, which sorts above infinity
+    return F.when(finite, F.col(column)).otherwise(0.0)
+
+
 def known_sessions(rows: DataFrame) -> DataFrame:
     """One row per session of a known player; repeated deliveries go. Missing
     and non-finite hours count 0."""
-    hours = F.col("hours_played")
-    finite = F.abs(hours) < F.lit(float("inf"))  # false for NaN too, which sorts above infinity
     return (rows.where(F.col("user_id").isNotNull()).dropDuplicates(["session_id"])
-            .withColumn("hours_played", F.when(finite, hours).otherwise(0.0)))
+            .withColumn("hours_played", finite_hours("hours_played")))
 
 
 def activity_windows(sessions: DataFrame, days=(1, 7, 30)) -> DataFrame:

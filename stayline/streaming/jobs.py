@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import play as P
 from ..operators import sessions as D
 from ..sources.tables import GAME_SESSIONS_SCHEMA, PLAY_RECORDS_SCHEMA, WATCH_EVENTS_SCHEMA, table_path
-from .tables import newest_rows, read_stream, stream_dir, write_changes
+from .tables import instant, newest_rows, read_stream, stream_dir, wall_time, write_changes
 
 
 def _paths(spark, tables_dir, name, source, checkpoint, output):
@@ -122,3 +122,49 @@ def streaming_player_status(spark: SparkSession, tables_dir: str, source: str |
     return current.select(
         "user_id", "first_session_at", F.col("latest.started_at").alias("last_session_at"), "sessions",
         F.round("hours", P.TOTAL_DECIMALS).alias("total_playtime_value"), F.col("latest.game_name").alias("last_game"))
+
+
+#: A session logged later than this after its start joins no spell.
+MAX_DELAY_HOURS = 168
+#: Groups that carry the log's time to the spells; see ``streaming_play_spells``.
+CLOCKS = 64
+
+
+def streaming_play_spells(spark: SparkSession, tables_dir: str, source: str | None = None,
+                          checkpoint: str | None = None, output: str | None = None,
+                          max_files: int | None = None, away_days: int = D.AWAY_DAYS) -> DataFrame:
+    """Each player's active spell, put out once, when no accepted session can extend it.
+
+    Spells are session windows over the start times. Their watermark follows the
+    time at which rows are logged, whoever they belong to: each row also sends its
+    ``logged_at`` as a session of one of a few clocks, which are left out of
+    the result. A spell is closed when the log has gone on for its gap and the allowed delay;
+    its state is dropped then. Sessions that arrive later than that delay go to the table
+    ``late`` beside the spells, once each. Rows are expected in the order in which they were logged.
+    """
+    source = source or table_path(tables_dir, "game_sessions")
+    checkpoint, output = _paths(spark, tables_dir, "play_spells", source, checkpoint, output)
+    rows = read_stream(spark, source, GAME_SESSIONS_SCHEMA, max_files)
+    late = F.col("logged_at") > F.timestamp_add("HOUR", F.lit(MAX_DELAY_HOURS), F.col("started_at"))
+    # a millisecond, the unit of watermarks, turns "at least" into "more than"
+    delay = f"{MAX_DELAY_HOURS} hours 1 millisecond"
+
+    write_changes(rows.where(F.col("user_id").isNotNull() & late).withColumn("_logged", instant("logged_at"))
+                  .withWatermark("_logged", delay).dropDuplicatesWithinWatermark(["session_id"]).drop("_logged"),
+                  f"{output}/late", f"{checkpoint}/late", "append")
+
+    played = F.when(F.col("user_id").isNotNull() & ~late, F.struct(
+        "user_id", F.lit(None).cast("int").alias("clock"), "session_id", instant("started_at").alias("at"),
+        D.finite_hours("hours_played").alias("hours")))
+    clock = F.struct(F.lit(None).cast("bigint").alias("user_id"), F.pmod(F.hash("session_id"), F.lit(CLOCKS)).alias("clock"),
+                     "session_id", instant("logged_at").alias("at"), F.lit(0.0).alias("hours"))
+    sessions = (rows.select(F.explode(F.array_compact(F.array(played, clock))).alias("s")).select("s.*")
+                .withWatermark("at", delay).dropDuplicatesWithinWatermark(["session_id", "clock"]))
+    # a session that starts right at a window's end would still join it
+    gap = f"{24 * away_days * 3_600_000_000 - 1} microseconds"
+    spells = sessions.groupBy(F.session_window("at", gap), "user_id", "clock").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("sessions"), F.sum("hours").alias("hours"))
+    closed = write_changes(spells.drop("session_window"), f"{output}/spells", f"{checkpoint}/spells", "append")
+    return closed.where(F.col("user_id").isNotNull()).select(
+        "user_id", wall_time("first").alias("first_session_at"), wall_time("last").alias("last_session_at"), "sessions",
+        F.round("hours", P.TOTAL_DECIMALS).alias("total_playtime_value"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +48,21 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     return reader.parquet(path)
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def instant(column: str) -> Column:
+    """A time without a zone as a point in time, which watermarks need. No zone's
+    clock changes come in: equal spans stay equal."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col(column)))
+
+
+def wall_time(column: str) -> Column:
+    """The time without a zone that :func:`instant` was given."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(column), _epoch())
+
+
 def stream_dir(spark: SparkSession, tables_dir: str, name: str, source: str) -> str:
     """Folder for the progress, state and output of one stream.
 

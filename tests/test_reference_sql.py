@@ -45,7 +45,7 @@ ODD_CASES = ["retention_by_episode", "item_stats", "viewer_cohorts", "cohort_sur
              "retention_by_tag", "title_consistency", "pick_lists", "cohort_survival_by_engagement",
              "depth_box_by_tier", "play_activity_windows", "player_spells", "play_cohort_survival",
              "inactivity_churn_features", "streaming_player_status", "player_vs_population",
-             "player_lapse_survival"]
+             "player_lapse_survival", "streaming_play_spells"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

@@ -3,6 +3,7 @@ including a late event that moves a viewer to an earlier cohort."""
 
 import datetime as dt
 import os
+import random
 import shutil
 
 import pytest
@@ -10,8 +11,10 @@ import pytest
 from stayline.operators import cohorts as C
 from stayline.operators import play as P
 from stayline.operators import viewing as V
+from stayline.plans.sql import reference_sql
 from stayline.sources.tables import GAME_SESSIONS_SCHEMA, PLAY_RECORDS_SCHEMA, WATCH_EVENTS_SCHEMA
 from stayline.streaming import jobs as J
+from tests.compare import assert_same_rows
 
 
 def event(e, u, item, ep, day, hour, label, late_days=0):
@@ -121,3 +124,32 @@ def test_player_status_ignores_order_and_repeats(spark, scratch_dir):
                                                checkpoint=os.path.join(scratch_dir, name, "ck"),
                                                output=os.path.join(scratch_dir, name, "out"))
         assert as_set(result) == expected
+
+
+def test_play_spells_do_not_depend_on_batches_or_restarts(spark, scratch_dir):
+    rng = random.Random(6)
+    begin, hour = dt.datetime(2024, 1, 1), dt.timedelta(hours=1)
+    rows, at = [], {user: 0 for user in range(12)}
+    for i in range(400):
+        user = rng.randrange(12)
+        at[user] += rng.choice([0, 1, 30, 719, 720, 721])  # gaps on both sides of the limit
+        start = begin + at[user] * hour
+        rows.append((i, user or None, "made-up game", start, rng.choice([0.5, None, float("nan")]),
+                     start + rng.choice([0, 5, 167, 168, 169, 400]) * hour))
+    rows += rng.sample(rows, 40)
+    rows.sort(key=lambda r: r[5])
+    table = spark.createDataFrame(rows, GAME_SESSIONS_SCHEMA)
+    table.coalesce(1).write.parquet(f"{scratch_dir}/game_sessions.parquet")
+    wanted = J.streaming_play_spells(spark, scratch_dir)
+    assert_same_rows(wanted, reference_sql("streaming_play_spells"), scratch_dir)
+
+    paths = dict(source=f"{scratch_dir}/landing/*", checkpoint=f"{scratch_dir}/ck", output=f"{scratch_dir}/out", max_files=1)
+    before = set()
+    for part, cuts in enumerate([(0, 90), (90, 91), (91, 300), (300, 440)]):
+        spark.createDataFrame(rows[slice(*cuts)], GAME_SESSIONS_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/landing/part={part}")
+        found = set(map(tuple, J.streaming_play_spells(spark, scratch_dir, **paths).collect()))
+        assert found >= before  # what was put out stays
+        before = found
+    assert before == set(map(tuple, wanted.collect())) and len(before) > 20
+    late = [r.session_id for r in spark.read.parquet(f"{scratch_dir}/out/late").collect()]
+    assert sorted(late) == sorted({r[0] for r in rows if r[1] and r[5] - r[3] > 168 * hour})
