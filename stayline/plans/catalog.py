@@ -4,8 +4,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import catalog as K
+from ..operators import history as H
 from ..session import work_dir
 from ..sources.files import read_catalog_documents
 from ..sources.sinks import write_table
@@ -44,6 +46,16 @@ def title_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.title_consistency(watch_events(spark, tables_dir), show_entries(spark, tables_dir))
 
 
+def release_at_event(spark: SparkSession, tables_dir: str, days_to_force: int = 0) -> DataFrame:
+    """The catalog release in force at each viewing event. A release comes into
+    force at midnight, ``days_to_force`` days after its last update."""
+    released = H.release_dates(catalog_releases(spark, tables_dir)).select(
+        "release_id", F.date_add("released_on", days_to_force).cast("timestamp_ntz").alias("in_force_since"))
+    events = watch_events(spark, tables_dir).select("event_id", "watch_start_time").dropDuplicates(["event_id"])
+    return H.state_at_event(events, "watch_start_time", released, "release_id", "in_force_since").select(
+        "event_id", "watch_start_time", "release_id", "in_force_since")
+
+
 def retention_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reach and continuation rate of each catalog tag."""
     return K.retention_by_tag(watch_events(spark, tables_dir), show_entries(spark, tables_dir))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import history as H
 from ..operators import play as P
 from ..operators import sessions as D
 from ..operators import survival as L
@@ -55,3 +56,11 @@ def player_lapse_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tier_lapse_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-rank test of whether players of different playtime tiers lapse at different rates."""
     return L.log_rank_test(checkpointed(_lapses(spark, tables_dir)), "tier", "duration_days", "lapsed")
+
+
+def frequent_game_sequences(spark: SparkSession, tables_dir: str, min_share: float = 0.001) -> DataFrame:
+    """The orders in which at least ``min_share`` of all players take up games."""
+    named = game_sessions(spark, tables_dir).where("user_id IS NOT NULL AND game_name <> ''")
+    taken_up = checkpointed(named.groupBy("user_id", "game_name").agg(F.min("started_at").alias("taken_up_at")))
+    return H.frequent_sequences(taken_up, "user_id", "game_name", "taken_up_at", min_share).select(
+        F.col("items").alias("games"), F.col("owners").alias("players"), "share")
