@@ -185,3 +185,13 @@ def metrics_by_episode_bucket(pred: DataFrame) -> DataFrame:
 def score_histogram(pred: DataFrame, bins: int = 20) -> DataFrame:
     """Equal-width, right-closed histogram of the scores over their range."""
     return equal_width_histogram(pred, "y_proba", bins, "rows", closed="right")
+
+
+def reliability_table(rows: DataFrame, score: str, calibrated: str, bins: int = 10) -> DataFrame:
+    """Predicted against observed rates within equal bins of the ``calibrated``
+    probability, with the Brier score of both probabilities."""
+    p, s, y = (F.col(c).cast("double") for c in (calibrated, score, "y_true"))
+    return rows.groupBy(F.least(F.floor(p * bins), F.lit(bins - 1)).cast("int").alias("bin")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg(s).alias("mean_score"), F.avg(p).alias("mean_calibrated"),
+        F.avg(y).alias("observed_rate"), F.avg((s - y) * (s - y)).alias("brier_score"),
+        F.avg((p - y) * (p - y)).alias("brier_calibrated")).orderBy("bin")

@@ -13,6 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +73,15 @@ def score(model: PipelineModel, df: DataFrame, label: str | None, threshold: flo
     return out.withColumn("y_pred", (F.col("y_proba") >= F.lit(threshold)).cast("bigint"))
 
 
+def fit_calibrator(scored: DataFrame) -> IsotonicRegressionModel:
+    """The never-falling function of ``y_proba`` with the least squared error to ``y_true``.
+
+    Rows with one score are combined first. The model reads ``y_proba`` and adds ``calibrated``.
+    """
+    points = scored.groupBy("y_proba").agg(F.avg("y_true").alias("_rate"), F.count(F.lit(1)).cast("double").alias("_rows"))
+    return IsotonicRegression(featuresCol="y_proba", labelCol="_rate", weightCol="_rows", predictionCol="calibrated").fit(points)
+
+
 def feature_importance(model: PipelineModel, spark) -> DataFrame:
     """Impurity importances by feature name, ranked descending (ties by name).
 

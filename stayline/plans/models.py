@@ -148,6 +148,21 @@ def continuation_metrics_by_episode_bucket(spark: SparkSession, tables_dir: str)
     return E.metrics_by_episode_bucket(M.score(model, _validation_rows(spark, folder), X.LABEL))
 
 
+def continuation_calibration(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Calibrate the saved model's probabilities, and show how well they then match.
+
+    One half of the validation rows fits the calibrator, which is saved beside the
+    model; the other half judges it.
+    """
+    folder = continuation_dir(spark, tables_dir)
+    model = continuation_model(spark, tables_dir, folder)
+    scored = M.score(model, _validation_rows(spark, folder), X.LABEL).select(*SPLIT_KEYS, "y_true", "y_proba")
+    halves = checkpointed(R.stratified_split(checkpointed(scored), "y_true", SPLIT_KEYS, 0.5, seed, "calibrate"))
+    calibrator = M.fit_calibrator(halves.where(F.col("split") == "train"))
+    calibrator.write().overwrite().save(f"{folder}/calibrator")
+    return E.reliability_table(calibrator.transform(halves.where(F.col("split") == "valid")), "y_proba", "calibrated")
+
+
 def continuation_permutation_importance(spark: SparkSession, tables_dir: str, repeats: int = 10,
                                         seed: int = 42) -> DataFrame:
     """AUC lost per shuffled feature on the validation rows, ranked."""

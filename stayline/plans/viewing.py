@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cohorts as C
+from ..operators import estimates as N
 from ..operators import stats as S
 from ..operators import viewing as V
 from ..functions.columns import QUARTILE_LABELS, label_of
-from ..session import checkpointed
+from ..session import checkpointed, work_dir
 from ..sources.tables import watch_events
 from .catalog import catalog_table
 from .params import busiest_item, most_common_title
@@ -197,3 +198,27 @@ def viewing_log_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_completion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each item's viewers who reach each quarter of its episodes."""
     return V.completion_funnel(V.binge_depth(_logs(spark, tables_dir)), catalog_table(spark, tables_dir))
+
+
+def retention_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuation rate of each episode with a 95% interval over viewers."""
+    logs = watch_events(spark, tables_dir).where(F.col("episode_number").isNotNull())
+    return N.rate_intervals(logs, "episode_number", "label_next_episode", "user_id", "event_id").withColumnRenamed(
+        "rate", "continuation_rate")
+
+
+def approx_week_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many viewers two weeks share, for every pair of weeks, from daily summaries.
+
+    The log is read once, to write the summaries; weeks are then merged from them.
+    """
+    path = N.write_daily_summaries(watch_events(spark, tables_dir), work_dir(spark, tables_dir, "viewing", "daily_viewers"))
+    daily = spark.read.parquet(path)
+    sets = daily.select("watch_date", F.trunc("watch_date", "week").alias("week"))
+    weeks = checkpointed(N.summaries_of(daily, sets, "week"))
+    first = weeks.select(F.col("week").alias("week_a"), F.col("viewers").alias("_a"))
+    second = weeks.select(F.col("week").alias("week_b"), F.col("viewers").alias("_b"))
+    last = weeks.agg(F.max("week")).scalar()
+    later = first.where(F.col("week_a") < last).withColumn(
+        "week_b", F.explode(F.sequence(F.date_add("week_a", 7), last, F.expr("INTERVAL 7 DAYS"))))
+    return later.join(second, "week_b").select("week_a", "week_b", *N.overlap(F.col("_a"), F.col("_b")))
