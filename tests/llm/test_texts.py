@@ -49,6 +49,30 @@ def test_outer_and_stronger_notices_win(docs_of):
     assert len(standard_rules()) > 250 and all(rule.compiled() for rule in standard_rules())
 
 
+def test_versions_and_ordinary_sentences(docs_of):
+    labels = {
+        "Licensed under the Apache License, Version 1.1": ["apache-1.1"],
+        "Licensed under the Apache License, Version 2.0 (the \"License\")": ["apache-2"],
+        "see the Apache License": ["apache"],
+        "Mozilla Public License Version 1.1": ["mpl-1.1"],
+        "Eclipse Public License v1.0": ["epl-1"],
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": ["cc-by-nc"],
+        "under CC BY-NC 4.0.": ["cc-by-nc"],
+        "GNU General Public License, version 3.": ["gpl-3"],
+        "GPLv2 or GNU LGPL v2.1": ["gpl-2", "lgpl-2.1"],
+        "modify it under the terms of the GNU General Public License as published by the Free Software Foundation; "
+        "either version 2 of the License, or (at your option) any later version.": ["gpl-2"],
+        "the two-clause BSD licence": ["bsd-2"],
+        "This licence is simplified for clarity": [],
+        "The licence is common public knowledge, said the general public": [],
+        "He got his driving licence in 2 0 days; an original idea, released under pressure": [],
+        "apache helicopters, 2 of them": [],
+        "the mit group left": [],
+    }
+    rows = scan_licenses(docs_of(list(labels)), standard_rules()).orderBy("doc_id").collect()
+    assert {text: [f.label for f in row.findings] for text, row in zip(labels, rows)} == labels
+
+
 def _wordings(pattern):
     """Texts that a pattern matches: each alternative, with and without optional groups."""
     pattern = re.sub(r"\.\{0,40\}", "x", pattern.replace(" ?", "(?: )?"))
