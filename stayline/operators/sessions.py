@@ -108,10 +108,10 @@ def inactivity_cutoff(sessions: DataFrame, away_days: int = AWAY_DAYS) -> Column
     return sessions.agg(F.max("started_at") - F.make_dt_interval(F.lit(away_days))).scalar()
 
 
-def inactivity_features(sessions: DataFrame, away_days: int = AWAY_DAYS) -> DataFrame:
+def inactivity_features(sessions: DataFrame, away_days: int = AWAY_DAYS, cutoff: Column | None = None) -> DataFrame:
     """Per player: engagement up to the cutoff, and ``churned``, 1 when no
-    session follows it."""
-    cutoff = inactivity_cutoff(sessions, away_days)
+    session follows it. The cutoff is ``away_days`` before the last session unless it is given."""
+    cutoff = inactivity_cutoff(sessions, away_days) if cutoff is None else cutoff
     before = F.col("started_at") <= cutoff
     named = F.col("game_name").isNotNull() & (F.col("game_name") != "")
     # per game first, so that the distinct count of a busy player is spread

@@ -233,6 +233,19 @@ def inactivity_churn_end_to_end(spark: SparkSession, tables_dir: str, seed: int
     return metrics.select(D.inactivity_cutoff(sessions).alias("cutoff"), "*")
 
 
+def players_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each active player is to stay away for the next 30 days, by the saved
+    inactivity model. Players who have been away that long already are left out."""
+    folder = inactivity_dir(spark, tables_dir)
+    if not model_exists(spark, f"{folder}/model"):
+        inactivity_churn_end_to_end(spark, tables_dir, folder=folder)
+    sessions = D.known_sessions(game_sessions(spark, tables_dir))
+    today = sessions.agg(F.max("started_at")).scalar()
+    active = D.inactivity_features(sessions, cutoff=today).where(F.col("idle_days") < D.AWAY_DAYS)
+    return M.score(load_model(f"{folder}/model"), active, None).select(
+        "user_id", *D.INACTIVITY_FEATURES, F.col("y_proba").alias("churn_probability"))
+
+
 def churn_model(spark: SparkSession, tables_dir: str, folder: str) -> PipelineModel:
     """The churn model below ``folder``, fitted when it is missing."""
     if not model_exists(spark, f"{folder}/model"):

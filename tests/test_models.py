@@ -1,15 +1,18 @@
 """Model invariants: probabilities in 0..1, importances summing to 1, an
 AUC floor, scores unchanged by a save and load, and the split reproduced."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from stayline.operators import evaluation as E
 from stayline.operators import features as X
 from stayline.operators import models as M
+from stayline.operators import sessions as D
 from stayline.plans import models as PM
 from stayline.plans import sessions
 from stayline.sources.sinks import load_model, model_features, save_model
+from stayline.sources.tables import game_sessions
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +110,12 @@ def test_inactivity_model_learns_who_stays_away(spark, tables):
     players = sessions.inactivity_churn_features(spark, tables)
     assert row.n_train + row.n_valid == players.count()
     assert row.roc_auc >= 0.6 and 0 <= row.precision_1 <= 1 and row.cutoff is not None
+
+
+def test_players_at_risk_are_the_active_ones(spark, small_tables):
+    rows = PM.players_at_risk(spark, small_tables).collect()
+    log = D.known_sessions(game_sessions(spark, small_tables)).toPandas()
+    last = log.groupby("user_id").started_at.max()
+    active = last[last > log.started_at.max() - pd.Timedelta(hours=720)]
+    assert {r.user_id for r in rows} == set(active.index) and all(0 <= r.churn_probability <= 1 for r in rows)
+    assert {r.user_id: r.sessions for r in rows} == log.groupby("user_id").size()[active.index].to_dict()
