@@ -27,6 +27,12 @@ ID_COLUMNS = ["event_id", "user_id", "item_id", "item_title", "watch_start_time"
 LABEL = "label_next_episode"
 
 
+def _history_counts() -> dict:
+    """What an event adds to its viewer's history."""
+    return {"_one": F.lit(1).cast("bigint"), "_continued": F.coalesce(F.col(LABEL), F.lit(0)),
+            "_labelled": F.col(LABEL).isNotNull().cast("bigint")}
+
+
 def complete_rows(logs: DataFrame) -> DataFrame:
     """Rows whose required feature inputs are all present."""
     cond = None
@@ -44,6 +50,40 @@ def incomplete_rows(logs: DataFrame) -> DataFrame:
     return logs.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def viewer_history(rows: DataFrame, before: DataFrame | None = None,
+                   rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Add each viewer's earlier events, those of the same item and their mean label,
+    which is null where there is none.
+
+    ``before`` may hold totals (:func:`history_totals`) of events that precede all
+    ``rows`` of their viewer. They count as earlier events without being returned.
+    """
+    counts = _history_counts()
+    counted = rows.withColumns({"_place": F.lit(1), **counts})
+    if before is not None:
+        counted = counted.unionByName(before.groupBy("user_id").agg(
+            F.lit(0).alias("_place"), *[F.sum(c).alias(c) for c in counts]), allowMissingColumns=True)
+    order = ["_place", "watch_start_time", "event_id"]
+    by_user = running_totals(counted, order, list(counts), ["user_id"], inclusive=False,
+                             rows_per_range=rows_per_range).where("_place = 1")
+    history = by_user.select(*rows.columns, "_place", "_one", F.col("cum__one").alias("user_prev_episodes"),
+                             F.try_divide("cum__continued", "cum__labelled").alias("user_prev_cont_rate"))
+    if before is not None:
+        history = history.unionByName(before.select("user_id", "item_id", F.lit(0).alias("_place"), "_one"),
+                                      allowMissingColumns=True)
+    # Copies of a re-delivered event tie on (time, event_id). The viewer's count breaks
+    # the tie, so both counts number the copies in the same order.
+    by_item = running_totals(history, [*order, "user_prev_episodes"], ["_one"], ["user_id", "item_id"],
+                             inclusive=False, rows_per_range=rows_per_range).where("_place = 1")
+    return by_item.withColumnRenamed("cum__one", "user_prev_episodes_this_item").drop("_place", "_one")
+
+
+def history_totals(events: DataFrame) -> DataFrame:
+    """What :func:`viewer_history` needs to know of earlier events, per viewer and item."""
+    counts = _history_counts()
+    return events.withColumns(counts).groupBy("user_id", "item_id").agg(*[F.sum(c).alias(c) for c in counts])
+
+
 def continuation_dataset(logs: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Identifying columns, the label and the ten features, one row per kept row.
 
@@ -51,25 +91,10 @@ def continuation_dataset(logs: DataFrame, rows_per_range: int = ROWS_PER_RANGE)
     is the mean label over all kept rows.
     """
     kept = complete_rows(logs)
-    stats = item_stats(kept)
     mean_label = kept.agg(F.avg(LABEL)).first()[0]
-    raw = [*ID_COLUMNS, *FEATURES[:4]]
-    prepared = kept.select(*raw, F.lit(1).cast("bigint").alias("_one"),
-                           F.coalesce(LABEL, F.lit(0)).alias("_continued"),
-                           F.col(LABEL).isNotNull().cast("bigint").alias("_labelled"))
-    order = ["watch_start_time", "event_id"]
-    by_user = running_totals(prepared, order, ["_one", "_continued", "_labelled"], ["user_id"],
-                             inclusive=False, rows_per_range=rows_per_range)
-    history = by_user.select(
-        *raw, "_one", F.col("cum__one").alias("user_prev_episodes"),
-        F.coalesce(F.try_divide("cum__continued", "cum__labelled"), F.lit(mean_label).cast("double"))
-        .alias("user_prev_cont_rate"))
-    # Copies of a re-delivered event tie on (time, event_id). The viewer's count breaks
-    # the tie, so both counts number the copies in the same order.
-    by_item = running_totals(history, [*order, "user_prev_episodes"], ["_one"], ["user_id", "item_id"],
-                             inclusive=False, rows_per_range=rows_per_range)
-    return (by_item.withColumnRenamed("cum__one", "user_prev_episodes_this_item")
-            .join(stats, "item_id", "left").select(*ID_COLUMNS, *FEATURES))
+    history = viewer_history(kept.select(*ID_COLUMNS, *FEATURES[:4]), rows_per_range=rows_per_range)
+    return (history.withColumn("user_prev_cont_rate", F.coalesce("user_prev_cont_rate", F.lit(mean_label).cast("double")))
+            .join(item_stats(kept), "item_id", "left").select(*ID_COLUMNS, *FEATURES))
 
 
 VALIDATION_REASONS = ["missing_user", "bad_episode", "missing_watch_time", "bad_fraction", "missing_engagement"]

@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from stayline.plans import catalog, compare, evaluation, models, play, sessions, viewing
+from stayline.plans import catalog, compare, evaluation, features, models, play, sessions, viewing
 from stayline.plans.sql import available, reference_sql
 from stayline.streaming import jobs as streaming
 from tests.compare import assert_same_rows
 
-MODULES = [viewing, play, sessions, catalog, evaluation, models, compare, streaming]
+MODULES = [viewing, play, sessions, catalog, evaluation, features, models, compare, streaming]
 
 
 def job(name):
