@@ -44,11 +44,16 @@ def flatten_catalog(entries: DataFrame) -> DataFrame:
     )
 
 
-def expand_episodes(catalog: DataFrame) -> DataFrame:
-    """One row per episode 1..n of every item with a positive count n."""
-    return (catalog.where(F.col("episodes") > 0)
-            .select("item_id", "title", "type", "year",
-                    F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("episodes"))).alias("episode_number")))
+def expand_episodes(catalog: DataFrame, piece: int = 10_000) -> DataFrame:
+    """One row per episode 1..n of every item with a positive count n.
+
+    Episodes are counted out in pieces, so no array grows with an item's count.
+    """
+    firsts = F.sequence(F.lit(1).cast("bigint"), F.col("episodes"), F.lit(piece).cast("bigint"))
+    pieces = catalog.where(F.col("episodes") > 0).select(
+        "item_id", "title", "type", "year", "episodes", F.explode(firsts).alias("_first"))
+    return pieces.select("item_id", "title", "type", "year", F.explode(
+        F.sequence("_first", F.least(F.col("_first") + (piece - 1), "episodes"))).alias("episode_number"))
 
 
 def eligible_items(catalog: DataFrame, kind: str = "TV", min_episodes: int = 8) -> DataFrame:

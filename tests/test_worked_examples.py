@@ -97,7 +97,9 @@ def test_sparse_catalog(spark):
     catalog = K.flatten_catalog(entries)
     got = {r.item_id: (r.episodes, r.num_tags) for r in catalog.collect()}
     assert got == {0: (8, 2), 1: (12, 2), 2: (10, 0), 3: (0, 1), 4: (None, 0), 5: (None, 2)}
-    assert K.expand_episodes(catalog).count() == 30
+    for piece in (1, 4, 10_000):
+        episodes = sorted((r.item_id, r.episode_number) for r in K.expand_episodes(catalog, piece).collect())
+        assert episodes == [(i, n) for i, count in enumerate([8, 12, 10]) for n in range(1, count + 1)]
     weights = {r.item_id: r.weight for r in K.score_weights(K.eligible_items(catalog)).collect()}
     assert weights == pytest.approx({0: 0.1 / 3.3, 1: 2.1 / 3.3, 2: 1.1 / 3.3})
     assert [r.tag for r in K.top_tags(entries, 10).orderBy("rank").collect()] == ["y", "x", "z"]
