@@ -1,9 +1,10 @@
 """Clean a document table and tokenize what is left.
 
 ``run(spark, tables_dir)`` sends ``documents`` through the stages below. Each
-stage's result is written as Parquet in the shared folder and read again, so a
-failed stage restarts from its predecessor's rows. All stages but the last
-return the columns of ``documents``.
+stage's result is written as Parquet and read again, so a lost executor never
+costs an earlier stage. With a ``folder`` of its own, a run that was stopped goes on
+after its last finished stage. All stages but the last return the columns of
+``documents``.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from stayline.llm.exact_dedup import keep_one_of_each
 from stayline.llm.labelled import sample_labelled
 from stayline.llm.near_duplicates import keep_one_of_each_class
 from stayline.llm.queries import TOKENIZER
-from stayline.llm.storage import stored
+from stayline.llm.storage import new_path
+from stayline.sources.sinks import path_exists
 
 KEEP_SCORE = 0.3
 
@@ -61,9 +63,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``."""
+def run(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``.
+
+    Stages that an earlier run finished in ``folder`` are read from there, so give
+    each state of the documents its own. Without it, every run starts anew.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        label = name.replace(" ", "-")
+        path = f"{folder}/{label}" if folder else new_path(spark, label)
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            stage(spark, docs, tables_dir).write.mode("overwrite").parquet(path)
+        docs = spark.read.parquet(path)
     return docs

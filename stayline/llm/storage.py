@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stayline.session import checkpoint_root
 
 
+def new_path(spark: SparkSession, name: str) -> str:
+    """A new folder's path below ``spark.checkpoint.dir``."""
+    return f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
 
@@ -17,6 +22,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     meet; the folders may be deleted once the job's result has been written.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
+    path = new_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
