@@ -37,7 +37,7 @@ def running_totals(df: DataFrame, order_cols, value_cols, group_cols=(), descend
     groups, values = list(group_cols), list(value_cols)
     order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
     ranges = max(1, ceil(df.count() / rows_per_range))
-    if ranges == 1:  # one task can sort all rows, so one window does it
+    if groups and ranges == 1:  # one task can sort even the largest group, so a window by group does it
         so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         sums = {v: F.sum(v).over(so_far) for v in values}
         return df.select("*", *[(s if inclusive else s - F.col(v)).alias(prefix + v) for v, s in sums.items()])
