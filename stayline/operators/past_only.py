@@ -50,7 +50,8 @@ def past_only_dataset(logs: DataFrame, rows_per_range: int = ROWS_PER_RANGE) ->
         "user_id", TIME, F.col("before_events").alias("user_prev_episodes"), rate.alias("user_prev_cont_rate"))
     overall = before(pairs, []).select(TIME, rate.alias("_overall"))
 
-    joined = (events.join(past, ["user_id", "item_id", TIME]).join(item, ["item_id", TIME])
-              .join(user, ["user_id", TIME]).join(overall, TIME))
+    # the past is put together per moment first, so the events' own columns are sent around once
     rates = {c: F.coalesce(c, "_overall") for c in ("item_prev_cont_rate", "user_prev_cont_rate")}
-    return joined.withColumns(rates).select(*columns[:-4], *PAST_FEATURES)
+    moments = (overall.join(item, TIME).withColumn("item_prev_cont_rate", rates["item_prev_cont_rate"])
+               .join(past, ["item_id", TIME]).join(user, ["user_id", TIME]).withColumns(rates).drop("_overall"))
+    return events.join(moments, ["user_id", "item_id", TIME]).select(*columns[:-4], *PAST_FEATURES)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from stayline.plans import evaluation, models, play, viewing
+from stayline.plans import evaluation, features, models, play, viewing
 
 
 def plan_of(df) -> str:
@@ -66,3 +66,13 @@ def test_the_split_shuffles_no_full_row(spark, tables, capsys):
     exchanged = re.findall(r"\) (?:Broadcast)?Exchange.*\nInput \[\d+\]: (.*)", formatted)
     assert exchanged
     assert not [columns for columns in exchanged if "user_id" in columns]
+
+
+def test_past_only_features_send_the_events_around_once(spark, tables, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as on tables that are too large to broadcast
+    try:
+        features.past_only_features(spark, tables).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanged = re.findall(r"\) Exchange.*\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len([columns for columns in exchanged if "completed_fraction" in columns]) == 1
