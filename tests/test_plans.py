@@ -2,13 +2,16 @@
 pruning reach the Parquet scan, and no event-sized window or sort runs in a
 single partition."""
 
+import datetime as dt
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
+from stayline.operators.stored_features import apply_part
 from stayline.plans import evaluation, features, models, play, viewing
+from stayline.sources.tables import watch_events
 
 
 def plan_of(df) -> str:
@@ -76,3 +79,13 @@ def test_past_only_features_send_the_events_around_once(spark, tables, capsys):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     exchanged = re.findall(r"\) Exchange.*\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert len([columns for columns in exchanged if "completed_fraction" in columns]) == 1
+
+
+def test_a_new_part_goes_through_the_stored_events_once(spark, small_tables, scratch_dir, plans):
+    log = watch_events(spark, small_tables)
+    apply_part(log.where("logged_at < '2024-01-03'"), scratch_dir, dt.date(2024, 1, 2))
+
+    def second_part():
+        apply_part(log.where("logged_at >= '2024-01-03' AND logged_at < '2024-01-04'"), scratch_dir, dt.date(2024, 1, 3))
+        return spark.range(1)
+    assert sum(plan.count("LeftAnti") for plan in plans(second_part)) == 1
