@@ -52,6 +52,13 @@ def test_running_totals_match_pandas_cumsum(spark, rows, descending):
     assert (merged["cum_v"] == merged["cum_v_expected"]).all()
 
 
+def test_small_groups_are_totalled_without_writing_the_rows(spark):
+    df = spark.range(60).select((F.col("id") % 12).alias("g"), "id")
+    got = O.running_totals(df, ["id"], ["id"], ["g"], rows_per_range=20)
+    assert "ExistingRDD" not in got._jdf.queryExecution().toString()  # what a written table is read as
+    assert {(r.id, r.cum_id) for r in got.collect()} == {(i, sum(range(i % 12, i + 1, 12))) for i in range(60)}
+
+
 def test_copies_are_numbered_from_zero(spark):
     df = spark.createDataFrame([(1, "a")] * 3 + [(2, "b")] + [(3, None)] * 2, "k bigint, s string")
     got = sorted((r.k, r.copy_index) for r in R.number_copies(df, "k").collect())
