@@ -105,6 +105,17 @@ def test_forecast_covers_every_viewer_of_every_item(spark, small_tables):
     assert all(0 <= r.expected_continuing <= r.viewers for r in rows)
 
 
+def test_forest_keeps_nodes_between_levels_and_grows_the_same_trees(spark):
+    drawn = [F.pmod(F.xxhash64("id", F.lit(c)), F.lit(50)).alias(c) for c in "ab"]
+    rows = spark.range(2000).select("id", *drawn).withColumn("label", (F.col("a") * F.col("b") > 600).cast("int"))
+    pipeline = M.churn_pipeline(["a", "b"], "label", num_trees=5)
+    forest = pipeline.getStages()[-1]
+    assert forest.getCacheNodeIds()
+    kept = pipeline.fit(rows).stages[-1].toDebugString
+    forest.setCacheNodeIds(False)
+    assert kept.split("\n", 1)[1] == pipeline.fit(rows).stages[-1].toDebugString.split("\n", 1)[1]
+
+
 def test_inactivity_model_learns_who_stays_away(spark, tables):
     row = PM.inactivity_churn_end_to_end(spark, tables).first()
     players = sessions.inactivity_churn_features(spark, tables)
